@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (code dictionary, state codes) stay far below this; anything
+# larger is left to a shuffled join that Spark plans itself.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a dimension side for broadcast when its row count is proven small.
+
+    The count is an action over the (small) dimension table only. Beyond the
+    bound the frame is returned unmarked and Spark picks a sort-merge join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
