@@ -75,6 +75,8 @@ class Indicator:
     derive: Callable[[DataFrame], DataFrame]
     codes: tuple[str, ...] = ()
     uses_places: bool = False
+    pick: Callable[[], Column] | None = None
+    dims: Callable[[], list[Column]] | None = None
 
     @property
     def schema(self):
@@ -93,47 +95,108 @@ class Indicator:
 
     def rows(self, scan: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
         """Derived rows with ``_ord``; ``scan`` may hold more than this indicator's scope."""
+        return self.derive(self.picked(scan, prefixes))
+
+    def picked(self, scan: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
+        """The labelled facts this indicator reads: its scope, places and label rule."""
         mine = scan.where(self.scope())
         if self.uses_places:
             mine = mine.where(place_selection(prefixes))
-        return self.derive(mine)
+        if self.pick is not None:
+            mine = mine.where(self.pick())
+        return mine
+
+
+def _label() -> Column:
+    return F.col("label")
+
+
+# Label rules: which labelled facts an indicator reads. A NULL label fails every rule.
+def pick_income_by_tenure() -> Column:
+    return has_label(_label(), "-occupied", "!!HOUSEHOLD INCOME") & lacks_label(_label(), "!!Median")
+
+
+def pick_income_by_age() -> Column:
+    return has_label(_label(), "Estimate!!Median", "!!HOUSEHOLD INCOME BY AGE")
+
+
+def pick_disability_by_poverty() -> Column:
+    return has_label(_label(), "poverty level", "Disability")
+
+
+def pick_owner_value() -> Column:
+    return has_label(_label(), "VALUE!!Owner-occupied units!!") & lacks_label(_label(), "Median")
+
+
+def pick_burden_by_income() -> Column:
+    return has_label(_label(), "!!30 percent", "Renter")
+
+
+def pick_units_built() -> Column:
+    return lacks_label(_label(), "Percent") & has_label(_label(), "units!!Built")
+
+
+def pick_units_moved_in() -> Column:
+    return lacks_label(_label(), "Percent") & has_label(_label(), "!!Moved in")
+
+
+# Dimension texts cut out of a label.
+def tenure_of_label() -> Column:
+    return F.when(_label().contains("wner-occ"), "Owner Occupied").otherwise("Renter Occupied")
+
+
+def income_band_text() -> Column:
+    return segment(_label(), 5)
+
+
+def value_band_text() -> Column:
+    return segment(_label(), 4)
+
+
+def burden_bracket_text() -> Column:
+    return remove_first(segment(_label(), 4), ":")
+
+
+def age_of_label() -> Column:
+    return remove_first(replace_first(segment(_label(), 4), " to ", "-"), " years")
+
+
+def type_of_label() -> Column:
+    return replace_first(segment(_label(), 4), "-o", " O")
+
+
+def cost_burden_group(variable: Column) -> Column:
+    """Population group of a DP04 percent code, first listed group winning; NULL when none."""
+    expr = None
+    for group, codes in schemas.COST_BURDEN_GROUPS:
+        expr = F.when(variable.isin(codes), F.lit(group)) if expr is None else expr.when(variable.isin(codes), group)
+    return expr
 
 
 def _income_by_tenure(df: DataFrame) -> DataFrame:
-    label = F.col("label")
-    picked = df.where(has_label(label, "-occupied", "!!HOUSEHOLD INCOME") & lacks_label(label, "!!Median"))
-    pct = label.contains("Percent")
-    grouped = picked.groupBy(
-        _short().alias("Geography"), "Year",
-        F.when(label.contains("wner-occ"), "Owner Occupied").otherwise("Renter Occupied").alias("Tenure"),
-        segment(label, 5).alias("_band"),
-    ).agg(sum_where(~pct, "estimate").alias("Housing_Units"), sum_where(pct, "estimate").alias("Percentage"),
-          F.min("_ord").alias("_ord"))
+    pct = _label().contains("Percent")
+    grouped = df.groupBy(_short().alias("Geography"), "Year", tenure_of_label().alias("Tenure"),
+                         income_band_text().alias("_band")).agg(
+        sum_where(~pct, "estimate").alias("Housing_Units"), sum_where(pct, "estimate").alias("Percentage"),
+        F.min("_ord").alias("_ord"))
     return grouped.select("Geography", "Year", "Tenure",
                           to_category("_band", schemas.INCOME_BANDS).alias("Median_HH_Income"),
                           "Housing_Units", "Percentage", "_ord")
 
 
 def _income_by_age(df: DataFrame) -> DataFrame:
-    label = F.col("label")
-    picked = df.where(has_label(label, "Estimate!!Median", "!!HOUSEHOLD INCOME BY AGE"))
-    age = remove_first(replace_first(segment(label, 4), " to ", "-"), " years")
-    return picked.select(_short().alias("Geography"), "Year", age.alias("Age"),
-                         F.col("estimate").alias("Median_HH_Income"), "_ord")
+    return df.select(_short().alias("Geography"), "Year", age_of_label().alias("Age"),
+                     F.col("estimate").alias("Median_HH_Income"), "_ord")
 
 
 def _disability_by_poverty(df: DataFrame) -> DataFrame:
-    label = F.col("label")
-    picked = df.where(has_label(label, "poverty level", "Disability"))
-    return picked.select(_short().alias("Geography"), "Year",
-                         segment(label, 5).alias("Poverty_Status"),
-                         remove_first(segment(label, 2), "With a ").alias("Disability_Status"),
-                         F.col("estimate").alias("Percent"), "_ord")
+    return df.select(_short().alias("Geography"), "Year", segment(_label(), 5).alias("Poverty_Status"),
+                     remove_first(segment(_label(), 2), "With a ").alias("Disability_Status"),
+                     F.col("estimate").alias("Percent"), "_ord")
 
 
 def _housing_by_type(df: DataFrame) -> DataFrame:
-    return df.select(_display().alias("Geography"), "Year",
-                     replace_first(segment("label", 4), "-o", " O").alias("Type"),
+    return df.select(_display().alias("Geography"), "Year", type_of_label().alias("Type"),
                      F.col("estimate").alias("Percent"), "_ord")
 
 
@@ -151,11 +214,9 @@ def _tract_value(column: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def _owner_value_distribution(df: DataFrame) -> DataFrame:
-    label = F.col("label")
-    picked = df.where(has_label(label, "VALUE!!Owner-occupied units!!") & lacks_label(label, "Median"))
-    pct = label.contains("Percent")
-    grouped = picked.groupBy(_display().alias("Geography"), F.col("Year").alias("Years"),
-                             segment(label, 4).alias("_band")).agg(
+    pct = _label().contains("Percent")
+    grouped = df.groupBy(_display().alias("Geography"), F.col("Year").alias("Years"),
+                         value_band_text().alias("_band")).agg(
         sum_where(pct, "estimate").alias("Distribution"), sum_where(~pct, "estimate").alias("Estimated_units"),
         F.min("_ord").alias("_ord"))
     return grouped.select("Geography", "Years", to_category("_band", schemas.VALUE_BANDS).alias("Value"),
@@ -163,19 +224,9 @@ def _owner_value_distribution(df: DataFrame) -> DataFrame:
 
 
 def _cost_burden_by_income(df: DataFrame) -> DataFrame:
-    label = F.col("label")
-    picked = df.where(has_label(label, "!!30 percent", "Renter"))
-    bracket = to_category(remove_first(segment(label, 4), ":"), schemas.BURDEN_BANDS)
-    return picked.select(_short().alias("Geography"), "Year", bracket.alias("Income_Bracket"),
-                         F.col("estimate").alias("Estimate"), "_ord")
-
-
-def cost_burden_group(variable: Column) -> Column:
-    """Population group of a DP04 percent code, first listed group winning; NULL when none."""
-    expr = None
-    for group, codes in schemas.COST_BURDEN_GROUPS:
-        expr = F.when(variable.isin(codes), F.lit(group)) if expr is None else expr.when(variable.isin(codes), group)
-    return expr
+    bracket = to_category(burden_bracket_text(), schemas.BURDEN_BANDS)
+    return df.select(_short().alias("Geography"), "Year", bracket.alias("Income_Bracket"),
+                     F.col("estimate").alias("Estimate"), "_ord")
 
 
 def _cost_burden_by_tenure(df: DataFrame) -> DataFrame:
@@ -185,38 +236,48 @@ def _cost_burden_by_tenure(df: DataFrame) -> DataFrame:
         F.col("Population").isNotNull())
 
 
-def _units_by_label_piece(column: str, fragment: str, prefix: str) -> Callable[[DataFrame], DataFrame]:
+def _units_by_label_piece(column: str, prefix: str) -> Callable[[DataFrame], DataFrame]:
     def derive(df: DataFrame) -> DataFrame:
-        label = F.col("label")
-        picked = df.where(lacks_label(label, "Percent") & has_label(label, fragment))
-        return picked.select(_short().alias("Geography"), "Year",
-                             remove_first(segment(label, 4), prefix).alias(column),
-                             F.col("estimate").alias("Units"), "_ord")
+        return df.select(_short().alias("Geography"), "Year", remove_first(segment(_label(), 4), prefix).alias(column),
+                         F.col("estimate").alias("Units"), "_ord")
     return derive
 
 
+def _code() -> list[Column]:
+    return [F.col("variable")]
+
+
 _BURDEN_CODES = tuple(code for _, codes in schemas.COST_BURDEN_GROUPS for code in codes)
 COUNTY, COUNTY_PLACE, TRACT = ("county",), ("county", "place"), ("tract",)
 
 INDICATORS: dict[str, Indicator] = {
     spec.name: spec
     for spec in [
-        Indicator("income_by_tenure", "S2503", COUNTY, _income_by_tenure),
-        Indicator("income_by_age", "S1903", COUNTY, _income_by_age),
-        Indicator("disability_by_poverty", "S1811", COUNTY, _disability_by_poverty),
-        Indicator("housing_by_type", "DP04", COUNTY_PLACE, _housing_by_type, ("DP04_0046P", "DP04_0047P"), True),
-        Indicator("total_housing_units", "B25001", COUNTY_PLACE, _single_value("Total_Units"), (), True),
-        Indicator("median_home_value", "DP04", COUNTY_PLACE, _single_value("Home_Value"), ("DP04_0089",), True),
-        Indicator("median_home_value_tract", "DP04", TRACT, _tract_value("Home_Value"), ("DP04_0089",)),
-        Indicator("median_gross_rent", "DP04", COUNTY_PLACE, _single_value("Gross_Rent"), ("DP04_0134",), True),
-        Indicator("median_gross_rent_tract", "DP04", TRACT, _tract_value("Gross_Rent"), ("DP04_0134",)),
-        Indicator("owner_value_distribution", "DP04", COUNTY_PLACE, _owner_value_distribution, (), True),
-        Indicator("cost_burden_by_income", "B25106", COUNTY, _cost_burden_by_income),
-        Indicator("cost_burden_by_tenure", "DP04", COUNTY, _cost_burden_by_tenure, _BURDEN_CODES),
-        Indicator("units_by_decade_built", "DP04", COUNTY,
-                  _units_by_label_piece("Decade", "units!!Built", "Built ")),
-        Indicator("units_by_year_moved_in", "DP04", COUNTY,
-                  _units_by_label_piece("Decade_Moved_In", "!!Moved in", "Moved in ")),
+        Indicator("income_by_tenure", "S2503", COUNTY, _income_by_tenure, pick=pick_income_by_tenure,
+                  dims=lambda: [tenure_of_label(), income_band_text()]),
+        Indicator("income_by_age", "S1903", COUNTY, _income_by_age, pick=pick_income_by_age,
+                  dims=lambda: [age_of_label()]),
+        Indicator("disability_by_poverty", "S1811", COUNTY, _disability_by_poverty, pick=pick_disability_by_poverty,
+                  dims=lambda: [segment(_label(), 5), segment(_label(), 2)]),
+        Indicator("housing_by_type", "DP04", COUNTY_PLACE, _housing_by_type, ("DP04_0046P", "DP04_0047P"), True,
+                  dims=lambda: [type_of_label()]),
+        Indicator("total_housing_units", "B25001", COUNTY_PLACE, _single_value("Total_Units"), (), True, dims=_code),
+        Indicator("median_home_value", "DP04", COUNTY_PLACE, _single_value("Home_Value"), ("DP04_0089",), True,
+                  dims=_code),
+        Indicator("median_home_value_tract", "DP04", TRACT, _tract_value("Home_Value"), ("DP04_0089",), dims=_code),
+        Indicator("median_gross_rent", "DP04", COUNTY_PLACE, _single_value("Gross_Rent"), ("DP04_0134",), True,
+                  dims=_code),
+        Indicator("median_gross_rent_tract", "DP04", TRACT, _tract_value("Gross_Rent"), ("DP04_0134",), dims=_code),
+        Indicator("owner_value_distribution", "DP04", COUNTY_PLACE, _owner_value_distribution, (), True,
+                  pick=pick_owner_value, dims=lambda: [value_band_text()]),
+        Indicator("cost_burden_by_income", "B25106", COUNTY, _cost_burden_by_income, pick=pick_burden_by_income,
+                  dims=lambda: [burden_bracket_text()]),
+        Indicator("cost_burden_by_tenure", "DP04", COUNTY, _cost_burden_by_tenure, _BURDEN_CODES,
+                  dims=lambda: [cost_burden_group(F.col("variable"))]),
+        Indicator("units_by_decade_built", "DP04", COUNTY, _units_by_label_piece("Decade", "Built "),
+                  pick=pick_units_built, dims=lambda: [segment(_label(), 4)]),
+        Indicator("units_by_year_moved_in", "DP04", COUNTY, _units_by_label_piece("Decade_Moved_In", "Moved in "),
+                  pick=pick_units_moved_in, dims=lambda: [segment(_label(), 4)]),
     ]
 }
 

@@ -10,10 +10,10 @@ The reduction is a ``row_number() == 1`` filter over a window keyed on
 shuffle and a final one after it, so a key landed a million times sends one row
 per map task, not a million, across the network.
 
-Filters on columns that are fixed for a key (table, level, state, county,
-vintage, variable) are applied *before* the reduction so that they reach the
-Parquet scan. Filters on ``NAME`` come after it, because a later delivery may
-name a geography differently.
+Filters on columns that are fixed for a key (table, level, state, vintage,
+variable) are applied *before* the reduction so that they reach the Parquet
+scan. Filters on ``NAME`` or ``county_fips`` come after it, because a later
+delivery may name a geography differently or leave its county out.
 """
 
 from __future__ import annotations
@@ -40,9 +40,11 @@ def scan_survey_table(facts: DataFrame, table_id: str, vintage: int, geo_level:
     """Current long facts of one table, vintage and level within a state (and county)."""
     cond = ((F.col("table_id") == table_id) & (F.col("vintage") == vintage) & (F.col("geo_level") == geo_level)
             & (F.col("state_fips") == state_fips))
+    current = current_facts(facts.where(cond))
     if county_fips is not None:
-        cond = cond & (F.col("county_fips") == county_fips)
-    return current_facts(facts.where(cond)).select("GEOID", "NAME", "variable", "estimate", "moe")
+        # A later delivery may leave the county code out, so it is tested on the current row only.
+        current = current.where(F.col("county_fips") == county_fips)
+    return current.select("GEOID", "NAME", "variable", "estimate", "moe")
 
 
 def scan_multi_vintage(facts: DataFrame, table_id: str, geo_level: str, last_vintage: int,
