@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast to the declared column types and order; absent columns become NULL.
-
-    Casting before a union keeps text codes text: a union of a string column
-    with a numeric one would otherwise widen silently.
-    """
+def conform_columns(df: DataFrame, schema: T.StructType) -> list:
+    """Columns cast to the declared types and order; absent ones as typed NULLs."""
     present = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -21,7 +17,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast to the declared column types and order; absent columns become NULL.
+
+    Casting before a union keeps text codes text: a union of a string column
+    with a numeric one would otherwise widen silently.
+    """
+    return df.select(*conform_columns(df, schema))
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
