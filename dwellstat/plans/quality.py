@@ -68,13 +68,20 @@ def delivery_profile(facts: DataFrame) -> DataFrame:
 
 
 def revised_estimates(facts: DataFrame) -> DataFrame:
-    """Keys whose deliveries disagree on the estimate, with the first and latest values."""
-    order = F.struct("loaded_at", "load_id")
-    per_key = facts.groupBy("vintage", "GEOID", "variable").agg(
-        F.min_by("estimate", order).alias("first_estimate"),
-        F.max_by("estimate", order).alias("latest_estimate"),
-        F.count_distinct("load_id").alias("deliveries"),
-        _distinct_with_null(F.col("estimate")).alias("values"),
+    """Keys whose deliveries disagree on the estimate, with the first and latest values.
+
+    Copies within a delivery are identical, so the facts are first reduced to
+    one row per key and delivery (a hash aggregate that drops copies before the
+    shuffle); the per-key comparison then runs on that smaller set.
+    """
+    per_delivery = facts.groupBy("vintage", "GEOID", "variable", "load_id").agg(
+        F.max("loaded_at").alias("_at"), F.max("estimate").alias("_estimate"))
+    order = F.struct("_at", "load_id")
+    per_key = per_delivery.groupBy("vintage", "GEOID", "variable").agg(
+        F.min_by("_estimate", order).alias("first_estimate"),
+        F.max_by("_estimate", order).alias("latest_estimate"),
+        F.count(F.lit(1)).alias("deliveries"),
+        _distinct_with_null(F.col("_estimate")).alias("values"),
     )
     return per_key.where(F.col("values") > 1)
 

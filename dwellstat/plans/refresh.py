@@ -16,7 +16,8 @@ publish it is the seed table given (an exported sheet), or nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -36,6 +37,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("published_rows", T.LongType()),
 ])
 WATERMARK_TABLE = "delivery_watermark"
+# Indicator tables are independent; this many of them have jobs in flight at once.
+PARALLEL_TABLES = 4
 
 
 @dataclass
@@ -65,40 +68,68 @@ def _shared_scan(scan: DataFrame, dry_run: bool) -> DataFrame:
     survives executor loss); a dry run only caches it, so nothing is written.
     """
     if dry_run:
-        return scan.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = scan.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
     checkpoint_root(scan.sparkSession)
     return scan.checkpoint(eager=True)
 
 
+def run_per_table(names: Sequence[str], work: Callable[[str], object], parallel: int = PARALLEL_TABLES) -> dict:
+    """Run ``work`` for every table, several at once; returns name -> result or the exception raised.
+
+    Spark schedules the jobs of concurrent threads side by side, so small
+    per-table jobs keep every executor busy instead of running one by one.
+    """
+    results: dict[str, object] = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(names)))) as pool:
+        futures = {name: pool.submit(work, name) for name in names}
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:  # reported per table; the other tables still finish
+                results[name] = exc
+    return results
+
+
 def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame, states: DataFrame,
                        publish_root: str | None, seed_history: dict[str, str] | None = None,
                        vintages: Sequence[int] | None = None, dry_run: bool = False,
                        prefixes: Sequence[str] | None = None, names: Sequence[str] | None = None,
-                       skip_unchanged: bool = True) -> RefreshReport:
+                       skip_unchanged: bool = True, parallel: int = PARALLEL_TABLES) -> RefreshReport:
     """Derive, merge and publish the indicator tables; ``dry_run`` writes nothing."""
     if not dry_run and not publish_root:
         raise ValueError("a publishing refresh needs publish_root")
     names = list(names or INDICATORS)
     scan = _shared_scan(labelled_scan(facts, labels, states, combined_scope(names), vintages), dry_run)
-    report_rows, report = [], RefreshReport(summary=None)
+    report = RefreshReport(summary=None)
+
+    def refresh_one(name: str):
+        new = INDICATORS[name].rows(scan, prefixes)
+        merged = merge_indicator(name, new, indicator_history(spark, name, publish_root, seed_history))
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = (new.count(), merged.count())
+        published = None
+        if not dry_run:
+            published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
+        return merged, counts, published
+
     try:
-        for name in names:
-            try:
-                new = INDICATORS[name].rows(scan, prefixes)
-                merged = merge_indicator(name, new, indicator_history(spark, name, publish_root, seed_history))
-                merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-                new_rows = new.count()
-                published_rows = merged.count()
-                report.merged[name] = merged
-                if not dry_run:
-                    report.published[name] = publish_table(spark, merged, publish_root, name,
-                                                           MERGE_RULES[name].order(), skip_unchanged)
-                report_rows.append((name, new_rows, published_rows))
-            except Exception as exc:  # one failed table must not stop the others
-                report.failures[name] = f"{type(exc).__name__}: {exc}"
+        results = run_per_table(names, refresh_one, parallel)
     finally:
         if dry_run:
             scan.unpersist()
+    report_rows = []
+    for name in names:
+        outcome = results[name]
+        if isinstance(outcome, Exception):
+            report.failures[name] = f"{type(outcome).__name__}: {outcome}"
+            continue
+        merged, (new_rows, published_rows), published = outcome
+        report.merged[name] = merged
+        if published is not None:
+            report.published[name] = published
+        report_rows.append((name, new_rows, published_rows))
     report.summary = spark.createDataFrame(report_rows, SUMMARY_SCHEMA)
     return report
 
@@ -118,11 +149,19 @@ def backfill_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame
         hi = last_vintage if last_vintage is not None else first_vintage
         vintages = list(range(lo, hi + 1))
     scan = _shared_scan(labelled_scan(facts, labels, states, combined_scope(names), vintages), dry_run)
+
+    def rebuilt(name: str) -> DataFrame:
+        return tag_new(INDICATORS[name].rows(scan, prefixes), schemas.INDICATOR_SCHEMAS[name])
+
+    if not dry_run:
+        results = run_per_table(
+            names, lambda name: publish_table(spark, rebuilt(name), publish_root, name, MERGE_RULES[name].order()))
+        failed = {name: r for name, r in results.items() if isinstance(r, Exception)}
+        if failed:
+            raise RuntimeError(f"backfill failed for {sorted(failed)}: {next(iter(failed.values()))}")
     counts = []
     for name in names:
-        rows = tag_new(INDICATORS[name].rows(scan, prefixes), schemas.INDICATOR_SCHEMAS[name])
-        if not dry_run:
-            publish_table(spark, rows, publish_root, name, MERGE_RULES[name].order())
+        rows = rebuilt(name)
         period = "Years" if "Years" in rows.columns else "Year"
         counts.append(rows.groupBy(F.col(period).alias("period")).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("indicator"), "period", "rows"))

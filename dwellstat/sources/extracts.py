@@ -19,7 +19,6 @@ columns, or a row of another length).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,29 +74,56 @@ def _paired(header: Column) -> Column:
     return (middle >= 0) & (middle % 2 == 0) & F.forall(_pair_index(header), good)
 
 
+def bind_once(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    A single-element ``transform`` binds the value to a lambda variable. When
+    Spark pushes a filter below the projection that parses a body, it inlines
+    the parse into the filter; bound this way, the parse appears once rather
+    than once per row and per code pair inside the validation lambdas.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _reason(parsed: Column) -> Column:
+    """First failing check of one parsed body (``shape``, ``table`` fields), NULL when ingestible."""
+    shape, table = parsed["shape"], parsed["table"]
+    header = F.try_element_at(table, F.lit(1))
+    rows = F.slice(table, 2, F.greatest(F.size(table) - 1, F.lit(0)))
+    uniform = F.forall(rows, lambda r: F.size(r) == F.size(header))
+    unique_names = (F.size(F.array_distinct(header)) == F.size(header)) & ~F.exists(header, lambda h: h.isNull())
+    well_formed = F.coalesce(unique_names & uniform & geography_width(header).isNotNull() & _paired(header),
+                             F.lit(False))
+    return (F.when(~shape.startswith("ARRAY<ARRAY<") | (shape != STRING_TABLE), "not_table")
+            .when(header.isNull() | (F.try_element_at(header, F.lit(1)) != "NAME"), "bad_shape")
+            .when(~well_formed, "bad_shape"))
+
+
+def _decodable(parsed: Column) -> Column:
+    """A table of strings whose header names are distinct and whose rows all have the header's length."""
+    shape, table = parsed["shape"], parsed["table"]
+    header = F.try_element_at(table, F.lit(1))
+    rows = F.slice(table, 2, F.greatest(F.size(table) - 1, F.lit(0)))
+    unique_names = (F.size(F.array_distinct(header)) == F.size(header)) & ~F.exists(header, lambda h: h.isNull())
+    return F.coalesce((shape == STRING_TABLE) & header.isNotNull() & unique_names
+                      & F.forall(rows, lambda r: F.size(r) == F.size(header)), F.lit(False))
+
+
 def check_extracts(raw: DataFrame) -> DataFrame:
     """Raw responses with ``_table`` (the parsed rows) and ``reason`` (NULL when ingestible)."""
-    parsed = raw.select("*", F.try_parse_json("body").alias("_v"))
-    shape = F.schema_of_variant(F.col("_v"))
+    kept = [c for c in raw.columns if c != "body"]
+    parsed = raw.select(*kept, F.col("body").isNull().alias("_null_body"),
+                        F.try_parse_json("body").alias("_v"))
     typed = parsed.select(
-        *[c for c in raw.columns if c != "body"], F.col("body").isNull().alias("_null_body"),
-        F.col("_v").isNull().alias("_not_json"), shape.alias("_shape"),
-        F.try_variant_get(F.col("_v"), "$", "array<array<string>>").alias("_table"),
+        *kept, "_null_body", F.col("_v").isNull().alias("_not_json"),
+        F.struct(F.schema_of_variant(F.col("_v")).alias("shape"),
+                 F.try_variant_get(F.col("_v"), "$", "array<array<string>>").alias("table")).alias("_parsed"),
     )
-    header, rows = _header(), _data_rows()
-    uniform = F.forall(rows, lambda r: F.size(r) == F.size(header))
-    unique_names = (F.size(F.array_distinct(header)) == F.size(header)) & ~F.exists(header, lambda h: h.isNull())
     reason = (F.when(F.col("_null_body"), "null_body")
               .when(F.col("_not_json"), "not_json")
-              .when(~F.col("_shape").startswith("ARRAY<ARRAY<"), "not_table")
-              .when(F.col("_shape") != STRING_TABLE, "not_table")
-              .when(header.isNull() | (F.try_element_at(header, F.lit(1)) != "NAME"), "bad_shape")
-              .when(~F.coalesce(unique_names & uniform & geography_width(header).isNotNull() & _paired(header),
-                                F.lit(False)), "bad_shape"))
-    decodable = F.coalesce((F.col("_shape") == STRING_TABLE) & header.isNotNull() & unique_names & uniform,
-                           F.lit(False))
-    return typed.select(*[c for c in raw.columns if c != "body"], "_table", reason.alias("reason"),
-                        decodable.alias("_decodable"))
+              .otherwise(bind_once(F.col("_parsed"), _reason)))
+    return typed.select(*kept, F.col("_parsed.table").alias("_table"), reason.alias("reason"),
+                        bind_once(F.col("_parsed"), _decodable).alias("_decodable"))
 
 
 def quarantine_bad_extracts(raw: DataFrame) -> DataFrame:
@@ -106,12 +132,23 @@ def quarantine_bad_extracts(raw: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("extract_id", "table_id", "vintage", "reason")
 
 
+def _table_rows(table: Column) -> Column:
+    return F.slice(table, 2, F.greatest(F.size(table) - 1, F.lit(0)))
+
+
+def _records(table: Column) -> Column:
+    """``(row_num, fields)`` for every data row of a parsed table."""
+    return bind_once(F.try_element_at(table, F.lit(1)), lambda header: F.transform(
+        _table_rows(table), lambda row, i: F.struct((i + 1).cast("int").alias("row_num"),
+                                                     F.map_from_arrays(header, row).alias("fields"))))
+
+
 def decode_extract_rows(raw: DataFrame) -> DataFrame:
     """One record per data row of every decodable body: header names mapped to the row's values."""
-    checked = check_extracts(raw).where(F.col("_decodable"))
-    exploded = checked.select("extract_id", _header().alias("_h"), F.posexplode(_data_rows()).alias("_pos", "_row"))
-    return exploded.select("extract_id", (F.col("_pos") + 1).cast("int").alias("row_num"),
-                           F.map_from_arrays(F.col("_h"), F.col("_row")).alias("fields"))
+    checked = check_extracts(raw)
+    records = F.when(F.col("_decodable"), bind_once(F.col("_table"), _records))
+    return checked.select("extract_id", F.explode(records).alias("_rec")).select(
+        "extract_id", "_rec.row_num", "_rec.fields")
 
 
 def to_estimate(text: Column) -> Column:
@@ -120,33 +157,47 @@ def to_estimate(text: Column) -> Column:
     return F.when(~value.isin(schemas.MISSING_VALUE_SENTINELS), value)
 
 
+def _cells(table: Column) -> Column:
+    """Every (geography row, code) cell of a parsed table, as structs, in one array.
+
+    Header facts (geography width, pair positions, county column) are bound
+    once per body and row facts (GEOID, NAME, county) once per row, so the
+    single explode that follows carries nothing large along with each cell.
+    """
+    header = F.try_element_at(table, F.lit(1))
+    facts = F.struct(header.alias("h"), geography_width(header).alias("w"), _pair_index(header).alias("pairs"),
+                     F.array_position(header, "county").cast("int").alias("county_at"))
+
+    def per_body(meta: Column) -> Column:
+        def per_row(row: Column) -> Column:
+            key = F.struct(
+                F.array_join(F.slice(row, -meta["w"], meta["w"]), "").alias("GEOID"),
+                F.try_element_at(row, F.lit(1)).alias("NAME"),
+                F.when(meta["county_at"] > 0, F.try_element_at(row, meta["county_at"])).alias("county_fips"))
+
+            def per_code(k: Column) -> Column:
+                return F.transform(meta["pairs"], lambda i: F.struct(
+                    k["GEOID"].alias("GEOID"), k["NAME"].alias("NAME"), k["county_fips"].alias("county_fips"),
+                    F.substring(
+                        F.try_element_at(meta["h"], i * 2 + 2), F.lit(1),
+                        F.length(F.try_element_at(meta["h"], i * 2 + 2)) - 1).alias("variable"),
+                    F.try_element_at(row, i * 2 + 2).alias("e"),
+                    F.try_element_at(row, i * 2 + 3).alias("m")))
+            return bind_once(key, per_code)
+        return F.flatten(F.transform(_table_rows(table), per_row))
+    return bind_once(facts, per_body)
+
+
 def extract_rows(checked: DataFrame) -> DataFrame:
     """Long estimate rows of the ingestible responses (``reason`` NULL)."""
-    ok = checked.where(F.col("reason").isNull())
-    header = F.col("_h")
-    width = geography_width(header)
-    per_row = ok.select("extract_id", "table_id", "vintage", "geo_level", "state_fips", "fetched_at",
-                        _header().alias("_h"), F.explode(_data_rows()).alias("_row"))
-
-    def code_cell(i: Column) -> Column:
-        e_name = F.try_element_at(header, i * 2 + 2)
-        return F.struct(F.substring(e_name, F.lit(1), F.length(e_name) - 1).alias("variable"),
-                        F.try_element_at(F.col("_row"), i * 2 + 2).alias("e"),
-                        F.try_element_at(F.col("_row"), i * 2 + 3).alias("m"))
-
-    row = F.col("_row")
-    county_pos = F.array_position(header, "county").cast("int")
-    cells = per_row.select(
-        "extract_id", "table_id", "vintage", "geo_level", "state_fips", "fetched_at",
-        F.array_join(F.slice(row, -width, width), "").alias("GEOID"),
-        F.try_element_at(row, F.lit(1)).alias("NAME"),
-        F.when(county_pos > 0, F.try_element_at(row, county_pos)).alias("county_fips"),
-        F.explode(F.transform(_pair_index(header), code_cell)).alias("_cell"),
-    )
-    return cells.select(
-        "extract_id", "GEOID", "NAME", F.col("_cell.variable").alias("variable"),
-        to_estimate(F.col("_cell.e")).alias("estimate"), to_estimate(F.col("_cell.m")).alias("moe"),
-        "vintage", "table_id", "geo_level", "state_fips", "county_fips", "fetched_at")
+    cells = F.when(F.col("reason").isNull(), bind_once(F.col("_table"), _cells))
+    exploded = checked.select("extract_id", "table_id", "vintage", "geo_level", "state_fips", "fetched_at",
+                              F.explode(cells).alias("_cell"))
+    c = F.col("_cell")
+    return exploded.select(
+        "extract_id", c["GEOID"].alias("GEOID"), c["NAME"].alias("NAME"), c["variable"].alias("variable"),
+        to_estimate(c["e"]).alias("estimate"), to_estimate(c["m"]).alias("moe"),
+        "vintage", "table_id", "geo_level", "state_fips", c["county_fips"].alias("county_fips"), "fetched_at")
 
 
 def _ingested_ids(spark: SparkSession, path: str) -> DataFrame | None:
@@ -165,22 +216,21 @@ def ingest_extracts(spark: SparkSession, raw: DataFrame, store_root: str) -> dic
     bad responses to ``<store>/quarantine``. Responses whose ``extract_id`` a
     store already holds are skipped, so a retried or replayed run never writes
     a row twice. Each append is one committed Spark job.
+
+    Bodies are parsed once per output rather than cached: the columnar cache
+    stores nested arrays slowly, and parsing is the cheaper of the two.
     """
     facts_path, quarantine_path = f"{store_root}/facts", f"{store_root}/quarantine"
-    checked = check_extracts(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = extract_rows(checked)
-        done = _ingested_ids(spark, facts_path)
-        if done is not None:
-            rows = rows.join(done, on="extract_id", how="left_anti")
-        rows.write.mode("append").partitionBy("vintage", "table_id", "geo_level").parquet(facts_path)
-        bad = checked.where(F.col("reason").isNotNull()).select("extract_id", "table_id", "vintage", "reason")
-        done_bad = _ingested_ids(spark, quarantine_path)
-        if done_bad is not None:
-            bad = bad.join(done_bad, on="extract_id", how="left_anti")
-        bad.write.mode("append").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    rows = extract_rows(check_extracts(raw))
+    done = _ingested_ids(spark, facts_path)
+    if done is not None:
+        rows = rows.join(done, on="extract_id", how="left_anti")
+    rows.write.mode("append").partitionBy("vintage", "table_id", "geo_level").parquet(facts_path)
+    bad = quarantine_bad_extracts(raw)
+    done_bad = _ingested_ids(spark, quarantine_path)
+    if done_bad is not None:
+        bad = bad.join(done_bad, on="extract_id", how="left_anti")
+    bad.write.mode("append").parquet(quarantine_path)
     return {"facts": facts_path, "quarantine": quarantine_path}
 
 
