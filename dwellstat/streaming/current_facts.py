@@ -2,14 +2,16 @@
 
 The table is an upsert on vintage, geography and variable, stored merge-on-read:
 
-* every micro-batch is reduced to its latest delivery per key and appended
-  under ``<root>/changes/batch_id=<n>``;
+* every micro-batch is reduced to its latest delivery per key and written as
+  a new change folder ``<root>/changes/seq=<n>``, ``n`` rising with time (the
+  stream's own batch ids restart with every new checkpoint, so they cannot
+  order changes across restarts);
 * readers reduce the newest snapshot plus later changes to the latest delivery
   per key (greatest ``loaded_at``, then ``load_id``), so arrival order does not
   matter and a late row of an older delivery never replaces a newer one;
 * :func:`compact_current_facts` folds the changes into a new snapshot version.
 
-A replayed micro-batch after a restart appends rows identical to the first
+A replayed micro-batch after a restart writes rows identical to the first
 attempt, which the per-key reduction collapses, so restarts neither lose nor
 repeat a row. Nothing is ever deleted or rewritten in place.
 """
@@ -17,6 +19,7 @@ repeat a row. Nothing is ever deleted or rewritten in place.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -29,14 +32,15 @@ from dwellstat import schemas
 from dwellstat.sinks.publish import hadoop_path
 from dwellstat.sources.facts import current_facts
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d{12})-[0-9a-f]+$")
+_SNAPSHOT = re.compile(r"^snapshot-(\d{20})-[0-9a-f]+$")
 COLUMNS = schemas.FACTS.fieldNames()
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Upsert one micro-batch: its latest row per key, appended under its batch id."""
+    """Upsert one micro-batch: its latest row per key, written as the next change folder."""
     latest = current_facts(batch.select(*COLUMNS))
-    latest.write.mode("append").parquet(f"{root}/changes/batch_id={batch_id}")
+    seq = time.time_ns() // 1000
+    latest.write.mode("errorifexists").parquet(f"{root}/changes/seq={seq:020d}")
 
 
 def start_current_facts_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -76,23 +80,40 @@ def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 def _changes(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        schema = T.StructType(schemas.FACTS.fields + [T.StructField("batch_id", T.LongType())])
+        schema = T.StructType(schemas.FACTS.fields + [T.StructField("seq", T.LongType())])
         return spark.read.schema(schema).option("basePath", f"{root}/changes").parquet(f"{root}/changes")
     except AnalysisException:
         return None
 
 
-def read_current_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The current facts table: newest snapshot plus the changes after it, latest delivery per key."""
+def _latest_change(spark: SparkSession, root: str) -> int | None:
+    """Sequence number of the newest committed change folder (a listing, no data read)."""
+    fs, base = hadoop_path(spark, f"{root}/changes")
+    if not fs.exists(base):
+        return None
+    seqs = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("seq="):
+            marker_fs, marker = hadoop_path(spark, f"{root}/changes/{name}/_SUCCESS")
+            if marker_fs.exists(marker):
+                seqs.append(int(name[4:]))
+    return max(seqs) if seqs else None
+
+
+def _current_through(spark: SparkSession, root: str, through: int | None) -> DataFrame:
     parts = []
-    through = -1
+    after = -1
     snaps = _snapshots(spark, root)
     if snaps:
-        through, path = snaps[-1]
+        after, path = snaps[-1]
         parts.append(spark.read.schema(schemas.FACTS).parquet(path).select(*COLUMNS))
     changes = _changes(spark, root)
     if changes is not None:
-        parts.append(changes.where(F.col("batch_id") > through).select(*COLUMNS))
+        window = F.col("seq") > after
+        if through is not None:
+            window = window & (F.col("seq") <= through)
+        parts.append(changes.where(window).select(*COLUMNS))
     if not parts:
         return spark.createDataFrame([], schemas.FACTS)
     union = parts[0]
@@ -101,15 +122,17 @@ def read_current_facts(spark: SparkSession, root: str) -> DataFrame:
     return current_facts(union)
 
 
+def read_current_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The current facts table: newest snapshot plus the changes after it, latest delivery per key."""
+    return _current_through(spark, root, None)
+
+
 def compact_current_facts(spark: SparkSession, root: str) -> str | None:
-    """Write the current table as a new snapshot covering every committed change."""
-    changes = _changes(spark, root)
-    if changes is None:
-        return None
-    through = changes.agg(F.max("batch_id")).first()[0]
+    """Write the current table as a new snapshot covering every change committed so far."""
+    through = _latest_change(spark, root)
     if through is None:
         return None
-    snapshot = read_current_facts(spark, root)
-    path = f"{root}/snapshots/snapshot-{through:012d}-{uuid.uuid4().hex[:8]}"
+    snapshot = _current_through(spark, root, through)
+    path = f"{root}/snapshots/snapshot-{through:020d}-{uuid.uuid4().hex[:8]}"
     snapshot.write.mode("errorifexists").parquet(path)
     return path
