@@ -48,23 +48,27 @@ def dictionary_label_drift(labels: DataFrame) -> DataFrame:
 
 
 def delivery_profile(facts: DataFrame) -> DataFrame:
-    """Volumes, missing values, deliveries, redeliveries and landing times per table, vintage and level."""
+    """Volumes, missing values, deliveries, redeliveries and landing times per table, vintage and level.
+
+    A chained roll-up over one scan: per delivery of a geography and code,
+    then per geography and code (which tells redeliveries), then per table,
+    vintage and level. Each step aggregates partially before its shuffle.
+    """
     keys = ["table_id", "vintage", "geo_level"]
-    main = facts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("GEOID").alias("geographies"),
-        F.count_distinct("load_id").alias("deliveries"),
-        F.count_if(F.col("estimate").isNull()).alias("null_estimates"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    per_pair = facts.groupBy(*keys, "GEOID", "variable").agg(F.count_distinct("load_id").alias("_deliveries"))
-    redelivered = per_pair.where(F.col("_deliveries") > 1).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("redelivered"))
-    joined = main.join(redelivered, on=keys, how="left")
-    return joined.select(*keys, "rows", "geographies", "deliveries", "null_estimates",
-                         F.coalesce("redelivered", F.lit(0)).cast("long").alias("redelivered"),
-                         "first_loaded_at", "last_loaded_at")
+    per_delivery = facts.groupBy(*keys, "GEOID", "variable", "load_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("estimate").isNull()).alias("_nulls"),
+        F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
+    per_pair = per_delivery.groupBy(*keys, "GEOID", "variable").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_nulls").alias("_nulls"), F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"), F.count(F.lit(1)).alias("_deliveries"))
+    main = per_pair.groupBy(*keys).agg(
+        F.sum("_rows").alias("rows"), F.count_distinct("GEOID").alias("geographies"),
+        F.sum("_nulls").alias("null_estimates"), F.count_if(F.col("_deliveries") > 1).alias("redelivered"),
+        F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at"))
+    deliveries = per_delivery.select(*keys, "load_id").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("deliveries"))
+    return main.join(deliveries, on=keys).select(*keys, "rows", "geographies", "deliveries", "null_estimates",
+                                                 "redelivered", "first_loaded_at", "last_loaded_at")
 
 
 def revised_estimates(facts: DataFrame) -> DataFrame:
@@ -135,13 +139,28 @@ def band_domain_check(facts: DataFrame, labels: DataFrame) -> DataFrame:
     return union.groupBy("indicator", "band").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _dimension_key(dims: list[Column]) -> Column:
+    """One text per combination of dimension values (NULL kept apart from every text)."""
+    return F.concat_ws("\u001f", *[F.coalesce(d, F.lit("\u0000")) for d in dims])
+
+
+def _tag_indicators(rows: DataFrame, membership: dict[str, Column]) -> DataFrame:
+    """Each row once per indicator it feeds, with that indicator's dimension key, in one pass."""
+    tags = F.array(*[F.when(cond, F.struct(F.lit(name).alias("indicator"),
+                                           _dimension_key(INDICATORS[name].dims()).alias("dims")))
+                     for name, cond in membership.items()])
+    return rows.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_tag"))
+
+
 def indicator_completeness(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows each geography and vintage yields per indicator against the rows its dictionary promises.
 
     ``expected_rows`` counts the distinct output rows (dimension values) the
     indicator's rules select from the dictionary of that vintage; ``rows``
     counts those present among the geography's current facts. A geography is
-    complete when both agree.
+    complete when both agree. Facts are tagged with every indicator they feed
+    and aggregated once; the promised counts (indicators times vintages rows)
+    are broadcast.
     """
     scope = None
     for spec in INDICATORS.values():
@@ -150,25 +169,24 @@ def indicator_completeness(facts: DataFrame, labels: DataFrame) -> DataFrame:
     cur = current_facts(facts.select("GEOID", "NAME", "variable", "vintage", "table_id", "geo_level", "load_id",
                                      "loaded_at").where(scope))
     labelled = attach_labels(cur, labels)
-    dictionary = labels.select("vintage", "variable", "label")
-    parts = []
-    for name, spec in INDICATORS.items():
-        dims = F.struct(*[d.alias(f"d{i}") for i, d in enumerate(spec.dims())])
-        have = spec.picked(labelled).groupBy("GEOID", "geo_level", "vintage").agg(
-            F.count_distinct(dims).alias("rows"))
-        promised = dictionary.where(F.col("variable").startswith(spec.table_id + "_"))
+    fact_tags = {name: spec.scope() & (spec.pick() if spec.pick else F.lit(True)) for name, spec in INDICATORS.items()}
+    have = _tag_indicators(labelled, fact_tags).groupBy(
+        F.col("_tag.indicator").alias("indicator"), "GEOID", "geo_level", "vintage").agg(
+        F.count_distinct("_tag.dims").alias("rows"))
+
+    def promised(spec) -> Column:
+        cond = F.col("variable").startswith(spec.table_id + "_")
         if spec.codes:
-            promised = promised.where(F.col("variable").isin(list(spec.codes)))
-        if spec.pick is not None:
-            promised = promised.where(spec.pick())
-        expected = promised.groupBy("vintage").agg(F.count_distinct(dims).alias("expected_rows"))
-        parts.append(have.join(F.broadcast(expected), on="vintage", how="left").select(
-            F.lit(name).alias("indicator"), "GEOID", "geo_level", "vintage",
-            F.coalesce("expected_rows", F.lit(0)).cast("long").alias("expected_rows"), "rows"))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.withColumn("complete", F.col("rows") == F.col("expected_rows"))
+            cond = cond & F.col("variable").isin(list(spec.codes))
+        return cond & (spec.pick() if spec.pick else F.lit(True))
+
+    dictionary = labels.select("vintage", "variable", "label")
+    expected = _tag_indicators(dictionary, {name: promised(spec) for name, spec in INDICATORS.items()}).groupBy(
+        F.col("_tag.indicator").alias("indicator"), "vintage").agg(F.count_distinct("_tag.dims").alias("expected_rows"))
+    joined = have.join(bounded_broadcast(expected), on=["indicator", "vintage"], how="left")
+    return joined.select("indicator", "GEOID", "geo_level", "vintage",
+                         F.coalesce("expected_rows", F.lit(0)).cast("long").alias("expected_rows"), "rows",
+                         (F.col("rows") == F.coalesce("expected_rows", F.lit(0))).alias("complete"))
 
 
 # Reference SQL (DuckDB dialect) for the reports with one exact answer.

@@ -90,3 +90,30 @@ def test_tract_quantiles_are_tract_values_near_exact_rank(spark, base_dir):
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks, value
             assert min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
+
+
+def test_indicator_completeness_matches_per_indicator_counts(spark, small_dir):
+    """The one-pass report equals counting each indicator on its own."""
+    from pyspark.sql import functions as F
+
+    from dwellstat.plans.indicators import INDICATORS
+    from dwellstat.sources.dictionary import attach_labels
+    from dwellstat.sources.facts import current_facts
+
+    t = SurveyTables(spark, small_dir)
+    got = {(r.indicator, r.GEOID, r.vintage): (r.expected_rows, r.rows, r.complete)
+           for r in quality.indicator_completeness(t.facts(), t.labels()).collect()}
+    labelled = attach_labels(current_facts(t.facts()), t.labels())
+    expected = {}
+    for name, spec in INDICATORS.items():
+        dims = F.struct(*[d.alias(f"d{i}") for i, d in enumerate(spec.dims())])
+        promised = t.labels().where(F.col("variable").startswith(spec.table_id + "_"))
+        if spec.codes:
+            promised = promised.where(F.col("variable").isin(list(spec.codes)))
+        if spec.pick is not None:
+            promised = promised.where(spec.pick())
+        per_vintage = {r.vintage: r.n for r in promised.groupBy("vintage").agg(F.count_distinct(dims).alias("n")).collect()}
+        for r in spec.picked(labelled).groupBy("GEOID", "vintage").agg(F.count_distinct(dims).alias("n")).collect():
+            e = per_vintage.get(r.vintage, 0)
+            expected[(name, r.GEOID, r.vintage)] = (e, r.n, e == r.n)
+    assert got == expected
