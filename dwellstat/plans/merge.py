@@ -128,3 +128,15 @@ def merge_with_history(new: DataFrame, history: DataFrame, schema: T.StructType,
 
 def merge_indicator(name: str, new: DataFrame, history: DataFrame) -> DataFrame:
     return merge_with_history(new, history, schemas.INDICATOR_SCHEMAS[name], MERGE_RULES[name])
+
+
+def merge_counts(name: str, new: DataFrame, history: DataFrame) -> tuple[int, int]:
+    """(new rows, rows after the merge) of an indicator, from one aggregation over the stacked rows."""
+    schema, rule = schemas.INDICATOR_SCHEMAS[name], MERGE_RULES[name]
+    stacked = stack_with_history(new, history, schema)
+    groups = list(rule.key) if rule.keyed else schema.fieldNames()
+    per_group = stacked.groupBy(*[F.col(f"`{c}`") for c in groups]).agg(
+        F.sum(F.when(_batch() == NEW, 1).otherwise(0)).alias("_new"))
+    row = per_group.agg(F.coalesce(F.sum("_new"), F.lit(0)).alias("new_rows"),
+                        F.count(F.lit(1)).alias("published_rows")).first()
+    return int(row["new_rows"]), int(row["published_rows"])

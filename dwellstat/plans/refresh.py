@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from dwellstat import schemas
 from dwellstat.plans.indicators import INDICATORS, combined_scope, labelled_scan
-from dwellstat.plans.merge import MERGE_RULES, merge_indicator, tag_new
+from dwellstat.plans.merge import MERGE_RULES, merge_counts, merge_indicator, tag_new
 from dwellstat.session import checkpoint_root
 from dwellstat.sinks.publish import Published, latest_version, publish_table, read_published
 from dwellstat.sources.history import scan_history
@@ -38,7 +38,7 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 WATERMARK_TABLE = "delivery_watermark"
 # Indicator tables are independent; this many of them have jobs in flight at once.
-PARALLEL_TABLES = 4
+PARALLEL_TABLES = 8
 
 
 @dataclass
@@ -106,9 +106,9 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
 
     def refresh_one(name: str):
         new = INDICATORS[name].rows(scan, prefixes)
-        merged = merge_indicator(name, new, indicator_history(spark, name, publish_root, seed_history))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = (new.count(), merged.count())
+        history = indicator_history(spark, name, publish_root, seed_history)
+        merged = merge_indicator(name, new, history)
+        counts = merge_counts(name, new, history)
         published = None
         if not dry_run:
             published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
