@@ -200,13 +200,31 @@ def extract_rows(checked: DataFrame) -> DataFrame:
         "vintage", "table_id", "geo_level", "state_fips", c["county_fips"].alias("county_fips"), "fetched_at")
 
 
-def _ingested_ids(spark: SparkSession, path: str) -> DataFrame | None:
+def _ingested_ids(spark: SparkSession, path: str, scope: Column | None = None) -> DataFrame | None:
+    """Response ids a store already holds, read from the partitions ``scope`` selects only."""
     try:
-        return spark.read.parquet(path).select("extract_id").distinct()
+        stored = spark.read.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+    if scope is not None:
+        stored = stored.where(scope)
+    return stored.select("extract_id").distinct()
+
+
+def _landed_partitions(raw: DataFrame) -> Column:
+    """Partition filter covering the vintages, tables and levels of the incoming responses.
+
+    The distinct triples number at most vintages x tables x levels, so they are
+    gathered on the driver and become a filter that prunes the store's folders.
+    """
+    triples = raw.select("vintage", "table_id", "geo_level").distinct().collect()
+    if not triples:
+        return F.lit(False)
+    return (F.col("vintage").isin(sorted({t.vintage for t in triples if t.vintage is not None}))
+            & F.col("table_id").isin(sorted({t.table_id for t in triples if t.table_id is not None}))
+            & F.col("geo_level").isin(sorted({t.geo_level for t in triples if t.geo_level is not None})))
 
 
 def ingest_extracts(spark: SparkSession, raw: DataFrame, store_root: str) -> dict[str, str]:
@@ -215,14 +233,15 @@ def ingest_extracts(spark: SparkSession, raw: DataFrame, store_root: str) -> dic
     Facts go to ``<store>/facts`` partitioned by vintage, table and level;
     bad responses to ``<store>/quarantine``. Responses whose ``extract_id`` a
     store already holds are skipped, so a retried or replayed run never writes
-    a row twice. Each append is one committed Spark job.
+    a row twice; only the store folders of the incoming vintages, tables and
+    levels are consulted. Each append is one committed Spark job.
 
     Bodies are parsed once per output rather than cached: the columnar cache
     stores nested arrays slowly, and parsing is the cheaper of the two.
     """
     facts_path, quarantine_path = f"{store_root}/facts", f"{store_root}/quarantine"
     rows = extract_rows(check_extracts(raw))
-    done = _ingested_ids(spark, facts_path)
+    done = _ingested_ids(spark, facts_path, _landed_partitions(raw))
     if done is not None:
         rows = rows.join(done, on="extract_id", how="left_anti")
     rows.write.mode("append").partitionBy("vintage", "table_id", "geo_level").parquet(facts_path)
