@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dwellstat import schemas
 from dwellstat.functions.geography import display_geography, short_name, trimmed_name, tract_name
 from dwellstat.functions.text import (
-    category_rank, has_label, lacks_label, period_label, remove_first, replace_first, segment, to_category,
+    has_label, lacks_label, period_label, remove_first, replace_first, segment, to_category,
 )
 from dwellstat.operators.aggregate import sum_strict, sum_where
 from dwellstat.operators.joins import bounded_broadcast
@@ -300,9 +300,6 @@ def derive_indicator(name: str, facts: DataFrame, labels: DataFrame, states: Dat
     return rows if keep_order else rows.select(*spec.columns)
 
 
-def band_rank(column: str, bands: Sequence[str]) -> Column:
-    return category_rank(F.col(column), bands)
-
 
 # Reference SQL (DuckDB dialect) for each indicator over the landed tables.
 def _sql_list(values: Sequence[str]) -> str:
