@@ -268,3 +268,15 @@ def read_quarantine(spark: SparkSession, store_root: str) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], schemas.QUARANTINE)
     return df.select(*schemas.QUARANTINE.fieldNames())
+
+
+def ingested_as_facts(ingested: DataFrame) -> DataFrame:
+    """Ingested rows in the landed-facts layout, so the indicator jobs can read them.
+
+    Each response is one delivery: its ``extract_id`` becomes the delivery id
+    and its fetch time the landing time, so the latest response of a vintage,
+    geography and code is the one that counts.
+    """
+    return ingested.select(
+        "GEOID", "NAME", "variable", "estimate", "moe", "vintage", "table_id", "geo_level", "state_fips",
+        "county_fips", F.col("extract_id").alias("load_id"), F.col("fetched_at").alias("loaded_at"))
