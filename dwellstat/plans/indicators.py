@@ -300,7 +300,6 @@ def derive_indicator(name: str, facts: DataFrame, labels: DataFrame, states: Dat
     return rows if keep_order else rows.select(*spec.columns)
 
 
-
 # Reference SQL (DuckDB dialect) for each indicator over the landed tables.
 def _sql_list(values: Sequence[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
