@@ -57,6 +57,20 @@ INDICATOR_SCHEMAS: dict[str, T.StructType] = {
     "units_by_year_moved_in": struct(("Geography", S), ("Year", S), ("Decade_Moved_In", S), ("Units", D)),
 }
 
+# Column headings the dashboard shows for stored column names (CSV exports may use them).
+DISPLAY_NAMES = {
+    "Median_HH_Income": "Median HH Income",
+    "Housing_Units": "Housing Units",
+    "Poverty_Status": "Poverty Status",
+    "Disability_Status": "Disability Status",
+    "Total_Units": "Total Units",
+    "Home_Value": "Home Value",
+    "Gross_Rent": "Gross Rent",
+    "Estimated_units": "Estimated # units",
+    "Income_Bracket": "Income Bracket",
+    "Decade_Moved_In": "Decade Moved In",
+}
+
 # Household income bands of the income-by-tenure table, in display order.
 INCOME_BANDS = [
     "Less than $5,000",

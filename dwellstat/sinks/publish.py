@@ -128,11 +128,13 @@ def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str, orde
     return Published(name, path, True)
 
 
-def export_csv(spark: SparkSession, root: str, name: str, path: str, position_column: str = "row_pos") -> str:
+def export_csv(spark: SparkSession, root: str, name: str, path: str, position_column: str = "row_pos",
+               headings: dict[str, str] | None = None) -> str:
     """Write the newest version of a table as CSV with a header, rows in display order.
 
     Rows are range-partitioned by position, so part files follow one another in
-    order and no single task has to hold the table.
+    order and no single task has to hold the table. ``headings`` renames
+    columns for display (for example :data:`dwellstat.schemas.DISPLAY_NAMES`).
     """
     source = latest_version(spark, root, name)
     if source is None:
@@ -140,5 +142,7 @@ def export_csv(spark: SparkSession, root: str, name: str, path: str, position_co
     df = spark.read.parquet(source)
     visible = [c for c in df.columns if c != "_row_pos"]
     out = df.select(*visible, F.col("_row_pos").alias(position_column)).orderBy(position_column)
+    if headings:
+        out = out.withColumnsRenamed({k: v for k, v in headings.items() if k in out.columns})
     out.write.mode("errorifexists").option("header", True).csv(path)
     return path

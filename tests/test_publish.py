@@ -170,6 +170,8 @@ def test_row_positions_follow_published_order_without_gaps(spark, base_dir):
     path = export_csv(spark, root, name, os.path.join(root, "export"))
     csv = spark.read.option("header", True).csv(path).collect()
     assert sorted(int(r.row_pos) for r in csv) == list(range(1, len(rows) + 1))
+    shown = export_csv(spark, root, name, os.path.join(root, "shown"), headings=schemas.DISPLAY_NAMES)
+    assert spark.read.option("header", True).csv(shown).columns == ["Geography", "Year", "Home Value", "row_pos"]
 
 
 def test_backfill_equals_union_of_single_vintage_runs(spark, small_dir):
