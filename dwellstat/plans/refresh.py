@@ -96,16 +96,29 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
                        publish_root: str | None, seed_history: dict[str, str] | None = None,
                        vintages: Sequence[int] | None = None, dry_run: bool = False,
                        prefixes: Sequence[str] | None = None, names: Sequence[str] | None = None,
-                       skip_unchanged: bool = True, parallel: int = PARALLEL_TABLES) -> RefreshReport:
-    """Derive, merge and publish the indicator tables; ``dry_run`` writes nothing."""
+                       skip_unchanged: bool = True, parallel: int = PARALLEL_TABLES,
+                       vintages_by_name: dict[str, Sequence[int]] | None = None) -> RefreshReport:
+    """Derive, merge and publish the indicator tables; ``dry_run`` writes nothing.
+
+    ``vintages_by_name`` narrows single indicators to their own vintages; all of
+    them still share one scan.
+    """
     if not dry_run and not publish_root:
         raise ValueError("a publishing refresh needs publish_root")
     names = list(names or INDICATORS)
-    scan = _shared_scan(labelled_scan(facts, labels, states, combined_scope(names), vintages), dry_run)
+    own = {name: list(v) for name, v in (vintages_by_name or {}).items()}
+    scope = None
+    for name in names:
+        part = INDICATORS[name].scope()
+        if name in own:
+            part = part & F.col("vintage").isin(own[name])
+        scope = part if scope is None else (scope | part)
+    scan = _shared_scan(labelled_scan(facts, labels, states, scope, vintages), dry_run)
     report = RefreshReport(summary=None)
 
     def refresh_one(name: str):
-        new = INDICATORS[name].rows(scan, prefixes)
+        mine = scan.where(F.col("vintage").isin(own[name])) if name in own else scan
+        new = INDICATORS[name].rows(mine, prefixes)
         history = indicator_history(spark, name, publish_root, seed_history)
         merged = merge_indicator(name, new, history)
         counts = merge_counts(name, new, history)
@@ -195,19 +208,22 @@ def refresh_new_deliveries(spark: SparkSession, facts: DataFrame, labels: DataFr
     touched = landed.groupBy("table_id", "geo_level", "vintage").agg(
         F.max("loaded_at").alias("loaded_through"), F.count_distinct("GEOID").alias("_geos"))
     pairs = touched.collect()  # one row per table, level and vintage: bounded by the survey's shape
-    rows = []
+    hits = {}
     for name, spec in INDICATORS.items():
         hit = [p for p in pairs if p["table_id"] == spec.table_id and p["geo_level"] in spec.levels]
-        if not hit:
-            continue
-        vintages = sorted({p["vintage"] for p in hit})
-        report = refresh_indicators(spark, facts, labels, states, publish_root, seed_history, vintages,
-                                    dry_run, prefixes, [name])
-        if name in report.failures:
-            raise RuntimeError(report.failures[name])
-        counts = report.summary.first()
-        rows.append((name, len(vintages), sum(int(p["_geos"]) for p in hit), counts["new_rows"],
-                     counts["published_rows"]))
+        if hit:
+            hits[name] = hit
+    rows = []
+    if hits:
+        vintages_by_name = {name: sorted({p["vintage"] for p in hit}) for name, hit in hits.items()}
+        report = refresh_indicators(spark, facts, labels, states, publish_root, seed_history, None, dry_run,
+                                    prefixes, list(hits), vintages_by_name=vintages_by_name)
+        if report.failures:
+            raise RuntimeError(f"incremental refresh failed: {report.failures}")
+        counts = {r["indicator"]: r for r in report.summary.collect()}
+        for name, hit in hits.items():
+            rows.append((name, len(vintages_by_name[name]), sum(int(p["_geos"]) for p in hit),
+                         counts[name]["new_rows"], counts[name]["published_rows"]))
     if pairs and not dry_run:
         through = max(p["loaded_through"] for p in pairs)
         stamp = spark.createDataFrame([(through,)], "loaded_through timestamp")
