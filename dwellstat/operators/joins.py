@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,23 @@ from pyspark.sql import functions as F
 # larger is left to a shuffled join that Spark plans itself.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_verdicts: dict[tuple[int, int], bool] = {}
+_lock = threading.Lock()
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension side for broadcast when its row count is proven small.
 
-    The count is an action over the (small) dimension table only. Beyond the
-    bound the frame is returned unmarked and Spark picks a sort-merge join.
+    The count is an action over the (small) dimension table only, run once per
+    session and plan: the verdict is remembered by the plan's semantic hash.
+    Beyond the bound the frame is returned unmarked and Spark picks a
+    sort-merge join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash())
+    with _lock:
+        small = _verdicts.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        with _lock:
+            _verdicts[key] = small
+    return F.broadcast(df) if small else df
