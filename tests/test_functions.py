@@ -14,8 +14,8 @@ def one(spark, expr, value="x", dtype="string"):
 
 
 def test_text_functions(spark):
-    assert one(spark, lambda c: X.starts_with_any(c, ["Normal town"]), "West Normal town, Illinois") is False
-    assert one(spark, lambda c: X.replace_first(c, "Illinois", "IL"), "Illinois City, Illinois") == "IL City, Illinois"
+    assert one(spark, lambda c: X.starts_with_any(c, ["Quenby town"]), "West Quenby town, Bellmark") is False
+    assert one(spark, lambda c: X.replace_first(c, "Bellmark", "BK"), "Bellmark City, Bellmark") == "BK City, Bellmark"
     assert one(spark, lambda c: X.remove_first(c, ":"), "a:b:") == "ab:"
     assert one(spark, lambda c: X.segment(c, 5), "a!!b") is None
     assert one(spark, lambda c: X.segment(c, 2), "a!!!!c") == ""
@@ -36,7 +36,8 @@ def test_text_functions(spark):
 
 
 def test_geography_names(spark):
-    rows = [("Bloomington city, Illinois", "Illinois", "IL"), ("Iowa County, Iowa", "Iowa", "IA"),
+    # Made-up place and state names.
+    rows = [("Marlow city, Bellmark", "Bellmark", "BK"), ("Delmora County, Delmora", "Delmora", "DO"),
             ("Norvale County, Norvale", "Norvale", "NR"), ("X County, West Norvale", "West Norvale", "WN"),
             ("Marlow City, Bellmark", "Bellmark", "BK"), ("Nowhere", "Bellmark", "BK"),
             ("Unknown County, Somewhere", None, None)]
@@ -44,9 +45,9 @@ def test_geography_names(spark):
     got = df.select(G.short_name(F.col("name"), F.col("sname"), F.col("abbr")).alias("s"),
                     G.place_name(F.col("name"), F.col("sname"), F.col("abbr")).alias("p")).collect()
     assert [tuple(r) for r in got] == [
-        ("Bloomington city, IL", "Bloomington, IL"), ("Iowa County, IA", "Iowa County, IA"),
+        ("Marlow city, BK", "Marlow, BK"), ("Delmora County, DO", "Delmora County, DO"),
         ("Norvale County, NR", "Norvale County, NR"), ("X County, WN", "X County, WN"),
         ("Marlow City, BK", "Marlow City, BK"), ("Nowhere", "Nowhere"),
         ("Unknown County, Somewhere", "Unknown County, Somewhere")]
-    tract = spark.createDataFrame([("Census Tract 1.02, McLean County, Illinois",), ("Lonely",)], "n string")
+    tract = spark.createDataFrame([("Census Tract 1.02, Carrow County, Bellmark",), ("Lonely",)], "n string")
     assert [r[0] for r in tract.select(G.tract_name(F.col("n"))).collect()] == ["Census Tract 1.02", "Lonely"]

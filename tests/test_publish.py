@@ -55,7 +55,7 @@ def test_income_by_tenure_fold_on_made_up_facts(spark):
     # Made-up facts for one county and vintage; S2503_C99_001 is a code no dictionary knows.
     at = datetime.datetime(2020, 12, 1)
     facts = spark.createDataFrame([
-        ("17113", "McLean County, Illinois", code, value, None, 2019, "S2503", "county", "17", "113", 1, at)
+        ("07114", "Carrow County, Bellmark", code, value, None, 2019, "S2503", "county", "07", "114", 1, at)
         for code, value in [("S2503_C03_002", 400.0), ("S2503_C04_002", 1.0), ("S2503_C03_003", 250.0),
                             ("S2503_C04_003", None), ("S2503_C05_002", 1900.0), ("S2503_C06_002", 8.2),
                             ("S2503_C01_002", 2300.0), ("S2503_C03_013", 85000.0), ("S2503_C99_001", 5.0)]],
@@ -75,13 +75,13 @@ def test_income_by_tenure_fold_on_made_up_facts(spark):
         (2019, "acs5/subject", "S2503_C03_013", "Estimate!!Owner-occupied housing units" + band + "Median income (dollars)",
          None),
     ], schemas.LABELS)
-    states = spark.createDataFrame([("17", "Illinois", "IL")], schemas.STATES)
+    states = spark.createDataFrame([("07", "Bellmark", "BK")], schemas.STATES)
     got = sorted(tuple(r) for r in derive_indicator("income_by_tenure", facts, labels, states).collect())
     # The all-households decoy lacks "-occupied" and the median decoy holds "!!Median": neither counts.
     assert got == sorted([
-        ("McLean County, IL", "2015-2019", "Owner Occupied", "Less than $5,000", 400.0, 1.0),
-        ("McLean County, IL", "2015-2019", "Owner Occupied", "$5,000 to $9,999", 250.0, 0.0),
-        ("McLean County, IL", "2015-2019", "Renter Occupied", "Less than $5,000", 1900.0, 8.2),
+        ("Carrow County, BK", "2015-2019", "Owner Occupied", "Less than $5,000", 400.0, 1.0),
+        ("Carrow County, BK", "2015-2019", "Owner Occupied", "$5,000 to $9,999", 250.0, 0.0),
+        ("Carrow County, BK", "2015-2019", "Renter Occupied", "Less than $5,000", 1900.0, 8.2),
     ])
 
 
