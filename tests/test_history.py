@@ -22,6 +22,7 @@ def test_missing_history_is_an_empty_table_with_declared_types(spark):
 def test_csv_history_keeps_leading_zeros(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "tract.csv")
+    # Made-up exported tract rows; the second has no value.
     with open(path, "w") as fh:
         fh.write("GEOID,Tract,Year,Home_Value\n07114000100,Census Tract 1,2019-2023,150000\n"
                  "07114000200,Census Tract 2,2019-2023,\n")
