@@ -56,7 +56,7 @@ def indicator_history(spark: SparkSession, name: str, publish_root: str | None,
     """Newest published version with its stored order, else the seed table, else empty."""
     schema = schemas.INDICATOR_SCHEMAS[name]
     if publish_root and latest_version(spark, publish_root, name):
-        return read_published(spark, publish_root, name, schema, with_position=True)
+        return read_published(spark, publish_root, name, schema, with_position=True, ordered=False)
     seed = (seed_history or {}).get(name)
     return scan_history(spark, seed, schema)
 

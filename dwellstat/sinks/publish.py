@@ -83,8 +83,13 @@ class Published:
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
-                   with_position: bool = False) -> DataFrame:
-    """The newest committed version in display order; empty (with ``schema``) before the first publish."""
+                   with_position: bool = False, ordered: bool = True) -> DataFrame:
+    """The newest committed version, in display order unless ``ordered`` is off.
+
+    Empty (with ``schema``) before the first publish. Jobs that only need the
+    rows, or their positions as a column, pass ``ordered=False`` and skip the
+    global sort.
+    """
     path = latest_version(spark, root, name)
     if path is None:
         if schema is None:
@@ -95,7 +100,7 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
     has_pos = "_row_pos" in df.columns
     fields = list(schema.fields) if schema is not None else [f for f in df.schema.fields if f.name != "_row_pos"]
     out = conform(df, T.StructType(fields + [T.StructField("_row_pos", T.LongType())]))
-    if has_pos:
+    if has_pos and ordered:
         out = out.orderBy("_row_pos")
     return out if with_position else out.drop("_row_pos")
 
