@@ -105,10 +105,16 @@ def stack_with_history(new: DataFrame, history: DataFrame, schema: T.StructType)
 
 
 def remove_repeats(stacked: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per distinct visible row; it keeps the newest batch and, within it, the first order text."""
+    """One row per distinct visible row; it keeps the newest batch and, within it, the first order text.
+
+    ``_new_copies`` counts the new rows each kept row stands for, so the number
+    of new rows can be read off the merged table without another pass.
+    """
     first = F.min(F.struct((-_batch()).alias("nb"), F.col("_ord").alias("o"))).alias("_first")
-    merged = stacked.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(first)
-    return merged.select(*columns, (-F.col("_first.nb")).alias("_batch"), F.col("_first.o").alias("_ord"))
+    copies = F.sum(F.when(_batch() == NEW, 1).otherwise(0)).alias("_new_copies")
+    merged = stacked.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(first, copies)
+    return merged.select(*columns, (-F.col("_first.nb")).alias("_batch"), F.col("_first.o").alias("_ord"),
+                         "_new_copies")
 
 
 def keep_largest(stacked: DataFrame, key: tuple[str, ...], value: str) -> DataFrame:

@@ -120,11 +120,16 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         mine = scan.where(F.col("vintage").isin(own[name])) if name in own else scan
         new = INDICATORS[name].rows(mine, prefixes)
         history = indicator_history(spark, name, publish_root, seed_history)
-        merged = merge_indicator(name, new, history)
-        counts = merge_counts(name, new, history)
-        published = None
-        if not dry_run:
-            published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
+        if dry_run:
+            return merge_indicator(name, new, history), merge_counts(name, new, history), None
+        # Cached once: counting, the change check and the ordered write all read it.
+        merged = merge_indicator(name, new, history).persist(StorageLevel.MEMORY_AND_DISK)
+        if MERGE_RULES[name].keyed:
+            counts = (new.count(), merged.count())
+        else:
+            row = merged.agg(F.coalesce(F.sum("_new_copies"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("p")).first()
+            counts = (int(row["n"]), int(row["p"]))
+        published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
         return merged, counts, published
 
     try:

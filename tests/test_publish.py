@@ -32,9 +32,9 @@ def test_repeat_removal_keeps_revisions_newest_period_first(spark):
     merged = merge_indicator("median_home_value", new, old)
     assert _ordered(spark, merged, "median_home_value") == [
         ("A", "2015-2019", 110.0), ("B", "2015-2019", None), ("A", "2015-2019", 105.0), ("A", "2014-2018", 100.0)]
-    again = merge_indicator("median_home_value", new, merged.drop("_batch", "_ord"))
-    assert sorted(map(tuple, again.drop("_batch", "_ord").collect()), key=repr) == \
-        sorted(map(tuple, merged.drop("_batch", "_ord").collect()), key=repr)
+    again = merge_indicator("median_home_value", new, merged.drop("_batch", "_ord", "_new_copies"))
+    assert sorted(map(tuple, again.drop("_batch", "_ord", "_new_copies").collect()), key=repr) == \
+        sorted(map(tuple, merged.drop("_batch", "_ord", "_new_copies").collect()), key=repr)
 
 
 def test_keyed_merge_largest_wins_and_null_loses(spark):
@@ -120,7 +120,7 @@ def test_published_history_keeps_every_history_row(spark, base_dir):
         schema = schemas.INDICATOR_SCHEMAS[name]
         new = derive_indicator(name, t.facts(), t.labels(), t.states(), keep_order=True)
         history = scan_history(spark, t.history_path(name), schema)
-        merged = merge_indicator(name, new, history).drop("_batch", "_ord")
+        merged = merge_indicator(name, new, history).drop("_batch", "_ord", "_new_copies")
         if MERGE_RULES[name].keyed:
             continue
         assert history.distinct().exceptAll(merged).count() == 0
