@@ -129,7 +129,10 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         else:
             row = merged.agg(F.coalesce(F.sum("_new_copies"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("p")).first()
             counts = (int(row["n"]), int(row["p"]))
-        published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
+        try:
+            published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
+        finally:
+            merged.unpersist()
         return merged, counts, published
 
     try:
