@@ -8,6 +8,8 @@ refresh is published.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +73,18 @@ def delivery_profile(facts: DataFrame) -> DataFrame:
                                                  "redelivered", "first_loaded_at", "last_loaded_at")
 
 
+def delivery_order(loaded_at: Column, load_id: Column) -> Column:
+    """Delivery order (landing time, then delivery id) as one exact ``decimal(38,0)``.
+
+    ``micros * 2^64 + (load_id + 2^63)`` keeps the order of the pair, and a
+    fixed-width ordering lets ``min_by``/``max_by`` run in a hash aggregate
+    instead of a sort-based one.
+    """
+    d = "decimal(38,0)"
+    return (F.unix_micros(loaded_at).cast(d) * F.lit(Decimal(2 ** 64)).cast(d)
+            + (load_id.cast(d) + F.lit(Decimal(2 ** 63)).cast(d)))
+
+
 def revised_estimates(facts: DataFrame) -> DataFrame:
     """Keys whose deliveries disagree on the estimate, with the first and latest values.
 
@@ -80,7 +94,7 @@ def revised_estimates(facts: DataFrame) -> DataFrame:
     """
     per_delivery = facts.groupBy("vintage", "GEOID", "variable", "load_id").agg(
         F.max("loaded_at").alias("_at"), F.max("estimate").alias("_estimate"))
-    order = F.struct("_at", "load_id")
+    order = delivery_order(F.col("_at"), F.col("load_id"))
     per_key = per_delivery.groupBy("vintage", "GEOID", "variable").agg(
         F.min_by("_estimate", order).alias("first_estimate"),
         F.max_by("_estimate", order).alias("latest_estimate"),

@@ -51,3 +51,15 @@ def test_geography_names(spark):
         ("Unknown County, Somewhere", "Unknown County, Somewhere")]
     tract = spark.createDataFrame([("Census Tract 1.02, Carrow County, Bellmark",), ("Lonely",)], "n string")
     assert [r[0] for r in tract.select(G.tract_name(F.col("n"))).collect()] == ["Census Tract 1.02", "Lonely"]
+
+
+def test_delivery_order_keeps_the_order_of_time_then_id(spark):
+    import datetime
+    from dwellstat.plans.quality import delivery_order
+
+    pairs = [(datetime.datetime(1965, 5, 1), 5), (datetime.datetime(2020, 1, 1), -3),
+             (datetime.datetime(2020, 1, 1), 0), (datetime.datetime(2020, 1, 1), 2 ** 62),
+             (datetime.datetime(2020, 1, 1, 0, 0, 0, 1), -(2 ** 62)), (datetime.datetime(2031, 1, 1), 1)]
+    df = spark.createDataFrame(pairs, "at timestamp, id long")
+    got = [(r.at, r.id) for r in df.orderBy(delivery_order(F.col("at"), F.col("id"))).collect()]
+    assert got == sorted(pairs)
