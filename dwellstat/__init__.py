@@ -1,0 +1,3 @@
+"""Housing and income indicator tables from survey estimates, as PySpark jobs."""
+
+__version__ = "0.1.0"

@@ -1,0 +1 @@
+"""Column expressions for label text, periods, categories and geography names."""

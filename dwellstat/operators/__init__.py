@@ -1,0 +1 @@
+"""Reusable DataFrame operators: bounded joins, sums, repeat removal, ordering."""

@@ -1,0 +1 @@
+"""Indicator tables, history merges, refreshes, summaries, quality reports and runnable jobs."""

@@ -1,0 +1 @@
+"""Publishing tables as immutable versions and exporting them."""

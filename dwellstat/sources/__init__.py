@@ -1,0 +1 @@
+"""Landed tables: facts, dictionary, history and raw API responses."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: response ingest and the current-facts table."""

@@ -13,10 +13,6 @@ import pytest
 
 from dwellstat.session import build_session
 
-TABLES = ["survey_facts", "variable_labels", "state_codes", "raw_extracts", "hist_income_tenure", "hist_home_value",
-          "hist_home_value_tract", "hist_value_distribution", "hist_tenure_burden"]
-
-
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
