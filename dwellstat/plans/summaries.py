@@ -7,9 +7,10 @@ the shuffle rather than its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellstat import schemas
 from dwellstat.functions.geography import place_name, short_name, tract_name, trimmed_name
 from dwellstat.operators.aggregate import sum_skip_nulls
 from dwellstat.operators.joins import bounded_broadcast
@@ -44,6 +45,23 @@ def clean_geography_names(facts: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def code_group_lookup(spark: SparkSession) -> DataFrame:
+    """The cost burden code groups as a small table: ``label``, ``position``, ``variables`` (a list)."""
+    rows = [(label, pos, codes) for pos, (label, codes) in enumerate(schemas.COST_BURDEN_GROUPS, start=1)]
+    return spark.createDataFrame(rows, "label string, position int, variables array<string>")
+
+
+def classify_by_lookup(codes: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Group of each code through the flattened lookup; the first listed group wins, NULL when none.
+
+    Equivalent to :func:`dwellstat.plans.indicators.cost_burden_group`, for
+    lookups kept as data rather than code.
+    """
+    flat = lookup.select("label", "position", F.explode("variables").alias("variable"))
+    first = flat.groupBy("variable").agg(F.min_by("label", "position").alias("population"))
+    return codes.join(bounded_broadcast(first), on="variable", how="left")
+
+
 def classify_variables(facts: DataFrame) -> DataFrame:
     """Every DP04 code seen in the facts with its cost burden population group, or NULL."""
     codes = facts.where(F.col("table_id") == "DP04").select("variable").distinct()

@@ -117,3 +117,14 @@ def test_indicator_completeness_matches_per_indicator_counts(spark, small_dir):
             e = per_vintage.get(r.vintage, 0)
             expected[(name, r.GEOID, r.vintage)] = (e, r.n, e == r.n)
     assert got == expected
+
+
+def test_lookup_classification_matches_the_expression(spark, small_dir):
+    t = SurveyTables(spark, small_dir)
+    codes = t.facts().where("table_id = 'DP04'").select("variable").distinct()
+    by_lookup = summaries.classify_by_lookup(codes, summaries.code_group_lookup(spark))
+    by_expression = summaries.classify_variables(t.facts())
+    assert sorted(map(tuple, by_lookup.collect()), key=repr) == sorted(map(tuple, by_expression.collect()), key=repr)
+    lookup = summaries.code_group_lookup(spark)
+    assert [r.label for r in lookup.orderBy("position").collect()] == [
+        "Renters", "Owners with a Mortgage", "Owners without a Mortgage"]
