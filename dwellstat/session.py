@@ -18,7 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dwellstat",
                   extra: dict | None = None) -> SparkSession:
-    """A session tuned for the indicator jobs: adaptive execution, UTC, no UI."""
+    """A session tuned for the indicator jobs: adaptive execution, UTC, no UI.
+
+    Input splits of up to 256 MB and a 128 MB target for post-shuffle
+    partitions keep tasks well inside executor memory at any scale; adaptive
+    execution coalesces the ``shuffle_partitions`` down for small inputs and
+    splits skewed ones. On a cluster, set ``shuffle_partitions`` to the total
+    shuffle volume divided by that target.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
