@@ -22,10 +22,7 @@ import re
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellstat import schemas
@@ -78,48 +75,45 @@ def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def _changes(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        schema = T.StructType(schemas.FACTS.fields + [T.StructField("seq", T.LongType())])
-        return spark.read.schema(schema).option("basePath", f"{root}/changes").parquet(f"{root}/changes")
-    except AnalysisException:
-        return None
-
-
-def _latest_change(spark: SparkSession, root: str) -> int | None:
-    """Sequence number of the newest committed change folder (a listing, no data read)."""
+def _change_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Committed change folders (with Spark's ``_SUCCESS`` marker), oldest first."""
     fs, base = hadoop_path(spark, f"{root}/changes")
     if not fs.exists(base):
-        return None
-    seqs = []
+        return []
+    found = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
         if name.startswith("seq="):
             marker_fs, marker = hadoop_path(spark, f"{root}/changes/{name}/_SUCCESS")
             if marker_fs.exists(marker):
-                seqs.append(int(name[4:]))
-    return max(seqs) if seqs else None
+                found.append((int(name[4:]), f"{root}/changes/{name}"))
+    return sorted(found)
+
+
+def _latest_change(spark: SparkSession, root: str) -> int | None:
+    """Sequence number of the newest committed change folder (a listing, no data read)."""
+    folders = _change_folders(spark, root)
+    return folders[-1][0] if folders else None
 
 
 def _current_through(spark: SparkSession, root: str, through: int | None) -> DataFrame:
-    parts = []
+    """Snapshot plus committed changes up to ``through``, one row per key.
+
+    Each snapshot and each change folder already holds one row per key, so a
+    single source is returned as it is; several are reduced per key.
+    """
+    sources = []
     after = -1
     snaps = _snapshots(spark, root)
     if snaps:
         after, path = snaps[-1]
-        parts.append(spark.read.schema(schemas.FACTS).parquet(path).select(*COLUMNS))
-    changes = _changes(spark, root)
-    if changes is not None:
-        window = F.col("seq") > after
-        if through is not None:
-            window = window & (F.col("seq") <= through)
-        parts.append(changes.where(window).select(*COLUMNS))
-    if not parts:
+        sources.append(path)
+    sources += [path for seq, path in _change_folders(spark, root)
+                if seq > after and (through is None or seq <= through)]
+    if not sources:
         return spark.createDataFrame([], schemas.FACTS)
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return current_facts(union)
+    rows = spark.read.schema(schemas.FACTS).parquet(*sources).select(*COLUMNS)
+    return rows if len(sources) == 1 else current_facts(rows)
 
 
 def read_current_facts(spark: SparkSession, root: str) -> DataFrame:
