@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellstat.llm import byte_bpe
 from dwellstat.llm.contamination import contaminated_spans
 from dwellstat.llm.exact_copies import exact_copies
+from dwellstat.llm.near_copies import near_copies
 from dwellstat.llm.repeated_lines import without_repeated_lines
 
 
@@ -47,3 +48,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles, named after the smallest id."""
+    return near_copies(_table(spark, folder, "documents"), shingle_words=3, similarity=0.85)
