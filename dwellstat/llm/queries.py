@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dwellstat.llm import byte_bpe
 from dwellstat.llm.contamination import contaminated_spans
 from dwellstat.llm.exact_copies import exact_copies
+from dwellstat.llm.lattice import lattice_scores
 from dwellstat.llm.near_copies import near_copies
 from dwellstat.llm.repeated_lines import without_repeated_lines
+from dwellstat.llm.text import in_fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +55,10 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles, named after the smallest id."""
     return near_copies(_table(spark, folder, "documents"), shingle_words=3, similarity=0.85)
+
+
+def subword_lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a subword lattice that a seventh of the documents had no part in."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scores = lattice_scores(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
