@@ -10,8 +10,14 @@ from dwellstat.llm.contamination import contaminated_spans
 from dwellstat.llm.exact_copies import exact_copies
 from dwellstat.llm.lattice import lattice_scores
 from dwellstat.llm.near_copies import near_copies
+from dwellstat.llm.quality import quality_scores
 from dwellstat.llm.repeated_lines import without_repeated_lines
 from dwellstat.llm.text import in_fold
+from dwellstat.llm.urls import Rule, judged_urls
+
+URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
+#: Parts of host names that advertising and gambling sites use.
+REJECTED_HOST_TERMS = ["casino", "bets", "pills", "poker", "lottery", "viagra", "xxx"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +68,15 @@ def subword_lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scores = lattice_scores(_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of them."""
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page address: by rule, else by character language models."""
+    return judged_urls(_table(spark, folder, "pages"), URL_RULES, REJECTED_HOST_TERMS)
