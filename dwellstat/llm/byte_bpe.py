@@ -77,13 +77,15 @@ class ByteBpe:
             self.bytes_of[number] = bytes(byte_of[char] for char in token)
         self.known: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def pieces(self, text: str) -> list[str]:
+        """The text cut at borders between pre-tokens: at each blank where that is right, else at all of them."""
         if UNEVEN_BLANK.search(text):
-            pieces = PRE_TOKEN.findall(text)
-        else:
-            first, *others = text.split(" ")
-            pieces = [first, *[" " + other for other in others]]
-        known = self.known
+            return PRE_TOKEN.findall(text)
+        first, *others = text.split(" ")
+        return [first] * bool(first) + [" " + other for other in others]
+
+    def encode(self, text: str) -> list[int]:
+        pieces, known = self.pieces(text), self.known
         try:
             return [number for piece in pieces for number in known[piece]]
         except KeyError:
@@ -94,6 +96,15 @@ class ByteBpe:
                     known[piece] = self._encode_piece(piece)
             return [number for piece in pieces for number in known[piece]]
 
+    def count(self, piece: str) -> int:
+        """The number of tokens of one piece."""
+        found = self.known.get(piece)
+        if found is None:
+            if len(self.known) > MAX_KNOWN_PIECES:
+                self.known.clear()
+            found = self.known[piece] = self._encode_piece(piece)
+        return len(found)
+
     def _encode_piece(self, piece: str) -> list[int]:
         tokenize = self.tokenizer.model.tokenize
         return [token.id for part in PRE_TOKEN.findall(piece)

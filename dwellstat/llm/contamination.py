@@ -20,6 +20,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellstat.llm.text import utf8
 
@@ -27,6 +28,7 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a blank.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 OTHER_WORD = "\0"
+MAX_LETTERS = 0x10F000
 SURROGATES = range(0xD800, 0xE000)
 
 
@@ -58,8 +60,10 @@ class PassageFinder:
 
 def contaminated_spans(documents: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", window: int = 13,
-                       block_words: int = 2_000_000) -> DataFrame:
-    """One row per document: ``doc_id, n_words, n_hit, items, spans``.
+                       block_words: int = 1_000_000, carry: list[str] | None = None) -> DataFrame:
+    """One row per document: ``document, n_words, n_hit, items, spans``.
+
+    ``document`` holds the id, or the columns that ``carry`` names.
 
     ``n_hit`` counts words inside any occurrence of a benchmark passage.
     ``items`` are the ids of the items found, as text in text order, and
@@ -71,19 +75,19 @@ def contaminated_spans(documents: DataFrame, benchmark: DataFrame, *, id_column:
     """
     broadcasts = [documents.sparkSession.sparkContext.broadcast(block)
                   for block in _blocks(benchmark, item_column, item_text_column, block_words)]
-    doc_type = documents.schema[id_column].dataType.simpleString()
+    carried = documents.select(F.struct(*(carry or [id_column])).alias("document"), F.col(text_column).alias("text"))
+    result = T.StructType.fromDDL("n_words long, n_hit long, items array<string>, spans array<struct<start: int, stop: int>>")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finders = [PassageFinder(block.value, window) for block in broadcasts]
         for batch in batches:
             found = [_document(text, finders) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
+                [batch.column("document"), pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.int64()),
                  pa.array([x[2] for x in found], pa.list_(pa.string())), pa.array([x[3] for x in found], SPANS)],
-                names=["doc_id", "n_words", "n_hit", "items", "spans"])
+                names=["document", "n_words", "n_hit", "items", "spans"])
 
-    return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        scan, f"doc_id {doc_type}, n_words long, n_hit long, items array<string>, spans array<struct<start: int, stop: int>>")
+    return carried.mapInArrow(scan, T.StructType([carried.schema["document"], *result.fields]))
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -101,7 +105,7 @@ def _blocks(benchmark: DataFrame, item_column: str, text_column: str, block_word
     rows = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")), F.coalesce(F.col(text_column), F.lit("")))
     for item, text in rows.toLocalIterator():
         words = len(text) // 2 + 1
-        if block and size + words > min(block_words, 0x10F000):
+        if block and size + words > min(block_words, MAX_LETTERS):
             yield block
             block, size = [], 0
         block.append((item, text.encode()))

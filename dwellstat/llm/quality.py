@@ -16,6 +16,7 @@ from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ TOKEN = re.compile(rb"[A-Za-z0-9\x80-\xFF]+|[^\sA-Za-z0-9\x80-\xFF]+")
 SLOTS = 1 << 14
 SIZE = 64
 NONZERO = 4
+FEATURES = 2 * SIZE + 3
 CHUNK = 256
 #: Tokens gathered before they are added up.
 ADDED_TOKENS = 1_000_000
@@ -88,14 +90,15 @@ def _chunks(chunks) -> pa.RecordBatch:
 
 
 def pooled(text: bytes, vectors: np.ndarray) -> np.ndarray:
-    """Mean and spread of the token vectors; zeros for a text without tokens."""
+    """Mean and spread of the token vectors, variety and shortness; zeros for a text without tokens."""
     found = _tokens(text)
     if not found:
-        return np.zeros(2 * SIZE, np.float32)
+        return np.zeros(FEATURES, np.float32)
     slots, counts = np.unique(found, return_counts=True)
     share = (counts / len(found)).astype(np.float32)
     mean = share @ vectors[slots]
-    return np.concatenate([mean, np.sqrt(np.maximum(share @ vectors[slots] ** 2 - mean**2, 0))])
+    spread = np.sqrt(np.maximum(share @ vectors[slots] ** 2 - mean**2, 0))
+    return np.concatenate([mean, spread, np.array([len(slots) / len(found), len(found) ** -0.5, share @ share], np.float32)])
 
 
 class Network(NamedTuple):
@@ -155,7 +158,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, *, hidden: int = 32, e
 
 def quality_scores(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "quality", max_labelled: int = 20_000) -> DataFrame:
-    """``doc_id, score``: the probability of label 1 for each document, from its text alone.
+    """``document, score``: every row with the probability of label 1, from its text alone.
 
     ``labels`` names the documents to learn from by id. The word vectors come
     from all documents, the network from at most ``max_labelled`` labelled ones,
@@ -168,15 +171,13 @@ def quality_scores(documents: DataFrame, labels: DataFrame, *, id_column: str =
     context = documents.sparkSession.sparkContext
     vectors = context.broadcast(word_vectors(documents, text_column=text_column))
     network = context.broadcast(fit_network(*_examples(documents, labels, vectors, id_column, text_column, label_column, max_labelled)))
-    doc_type = documents.schema[id_column].dataType.simpleString()
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([pooled(text, vectors.value) for text in utf8(batch.column("text"))]).reshape(-1, 2 * SIZE)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(network.value.probability(rows), pa.float64())], names=["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        rows = np.array([pooled((text or "").encode(), vectors.value) for text in texts]).reshape(-1, FEATURES)
+        return pd.Series(network.value.probability(rows))
 
-    return documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(
-        judge, f"doc_id {doc_type}, score double")
+    return documents.select(F.struct("*").alias("document"), score(text_column).alias("score"))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, vectors, id_column: str, text_column: str, label_column: str,
@@ -195,4 +196,4 @@ def _examples(documents: DataFrame, labels: DataFrame, vectors, id_column: str,
 
     rows = texts.select("label", "text").mapInArrow(features, "label int, features binary").limit(max_labelled).collect()
     rows.sort()
-    return np.array([np.frombuffer(row.features, np.float32) for row in rows], np.float32).reshape(-1, 2 * SIZE), np.array([row.label for row in rows], np.int64)
+    return np.array([np.frombuffer(row.features, np.float32) for row in rows], np.float32).reshape(-1, FEATURES), np.array([row.label for row in rows], np.int64)

@@ -12,12 +12,13 @@ from dwellstat.llm.lattice import lattice_scores
 from dwellstat.llm.near_copies import near_copies
 from dwellstat.llm.quality import quality_scores
 from dwellstat.llm.repeated_lines import without_repeated_lines
+from dwellstat.llm.surrogates import with_surrogates
 from dwellstat.llm.text import in_fold
 from dwellstat.llm.urls import Rule, judged_urls
 
 URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"), Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
 #: Parts of host names that advertising and gambling sites use.
-REJECTED_HOST_TERMS = ["casino", "bets", "pills", "poker", "lottery", "viagra", "xxx"]
+REJECTED_HOST_TERMS = ["casino", "bets", "pills", "poker", "lottery", "adult", "ads-"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands in 13-word passages of the benchmark; a twentieth marks it contaminated."""
     found = contaminated_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=13)
     return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
 
 
@@ -74,9 +75,15 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels of three quarters of them."""
     held_out = in_fold(F.col("doc_id"), 4, 2)
     scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scores.select("document.doc_id", in_fold(F.col("document.doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path and verdict of every page address: by rule, else by character language models."""
     return judged_urls(_table(spark, folder, "pages"), URL_RULES, REJECTED_HOST_TERMS)
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with made-up stand-ins for the personal data in it."""
+    replaced = with_surrogates(_table(spark, folder, "documents"), secret="corpus-release")
+    return replaced.select("document.doc_id", "n_replaced", "document.text")

@@ -35,11 +35,11 @@ def test_matches_brute_force_in_one_or_many_blocks(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {i: brute_force(t, items, 4) for i, t in rows}
     assert any(hit for _, hit, _ in expected.values())
-    for block_words in (1, 1_000_000):
-        result = contaminated_spans(documents, benchmark, window=4, block_words=block_words).collect()
-        assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in result} == expected
+    for block_words, carry in ((1, None), (1_000_000, ["doc_id", "text"])):
+        result = contaminated_spans(documents, benchmark, window=4, block_words=block_words, carry=carry).collect()
+        assert {r.document.doc_id: (r.n_words, r.n_hit, r["items"]) for r in result} == expected
         for r in result:
-            spans = [dict(rows)[r.doc_id][s.start:s.stop] for s in r.spans]
+            spans = [dict(rows)[r.document.doc_id][s.start:s.stop] for s in r.spans]
             assert sum(len(WORDS.findall(lower(s))) for s in spans) == r.n_hit
 
 

@@ -18,10 +18,10 @@ def test_held_out_accuracy(spark):
     rows = [(i, text(i % 4 > 0), int(i % 4 > 0)) for i in range(600)]
     documents = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string").repartition(4)
     labels = spark.createDataFrame([(i, label) for i, _, label in rows if i < 400] + [(None, 0), (3, None), (10**6, 1)], "doc_id long, quality int")
-    score = {r.doc_id: r.score for r in quality_scores(documents, labels).collect()}
+    score = {r.document.doc_id: r.score for r in quality_scores(documents, labels).collect()}
     right = [(score[i] >= 0.5) == label for i, _, label in rows[400:]]
     assert sum(right) / len(right) > 0.97
-    few = {r.doc_id: r.score for r in quality_scores(documents, labels, max_labelled=100).collect()}
+    few = {r.document.doc_id: r.score for r in quality_scores(documents, labels, max_labelled=100).collect()}
     assert sum((few[i] >= 0.5) == label for i, _, label in rows[400:]) / 200 > 0.9
 
 
