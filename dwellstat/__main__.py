@@ -34,8 +34,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    refresh = parser.add_argument_group("refresh", "the job 'refresh' updates the tables under a lasting folder")
+    refresh.add_argument("--publish-root", help="folder of the published tables; each run builds on what it finds there")
+    refresh.add_argument("--vintages", type=int, nargs="+", help="release years; all landed ones by default")
+    refresh.add_argument("--state", help="two-digit state code")
+    refresh.add_argument("--county", help="three-digit county code")
+    refresh.add_argument("--places", nargs="+", help="first words of the names of places to follow; all by default")
+    refresh.add_argument("--dry-run", action="store_true", help="count what would be published and write nothing")
     args = parser.parse_args(argv)
-    known = available_jobs()
+    known = available_jobs() | {"refresh": None}
     if args.list or not args.job:
         for name in sorted(known):
             print(name)
@@ -47,7 +54,13 @@ def main(argv: list[str] | None = None) -> None:
 
     from dwellstat.session import build_session
     spark = build_session(args.master) if args.master else SparkSession.builder.appName("dwellstat").getOrCreate()
-    result = known[args.job](spark, args.folder)
+    if args.job == "refresh":
+        if not (args.publish_root or args.dry_run):
+            parser.error("refresh needs --publish-root or --dry-run")
+        result = jobs.refresh_dashboard(spark, args.folder, args.publish_root, args.vintages, args.state, args.county,
+                                        args.places, args.dry_run)
+    else:
+        result = known[args.job](spark, args.folder)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

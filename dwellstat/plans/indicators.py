@@ -14,8 +14,10 @@ rows (level, GEOID, code); publishing uses it and drops it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,6 @@ from dwellstat.functions.text import (
     has_label, lacks_label, period_label, remove_first, replace_first, segment, to_category,
 )
 from dwellstat.operators.aggregate import sum_strict, sum_where
-from dwellstat.operators.joins import bounded_broadcast
 from dwellstat.sources.dictionary import attach_labels
 from dwellstat.sources.facts import current_facts, place_selection
 
@@ -40,14 +41,19 @@ def level_rank() -> Column:
 
 
 def labelled_scan(facts: DataFrame, labels: DataFrame, states: DataFrame, scope: Column,
-                  vintages: Sequence[int] | None = None) -> DataFrame:
-    """Current facts in ``scope`` with label, trimmed name, state names, period and order text."""
+                  vintages: Sequence[int] | None = None, rule: Column | None = None) -> DataFrame:
+    """Current facts in ``scope`` with label, trimmed name, state names, period and order text.
+
+    ``rule`` tests labels. A label depends on vintage and variable alone, so the
+    rule is applied before the reduction to current facts, and only the rows that
+    pass it are shuffled.
+    """
     cond = scope
     if vintages:
         cond = cond & F.col("vintage").isin(list(vintages))
-    cur = current_facts(facts.select(*SCAN_COLUMNS).where(cond))
-    labelled = attach_labels(cur, labels).drop("concept")
-    with_state = labelled.join(bounded_broadcast(states), on="state_fips", how="left")
+    labelled = attach_labels(facts.select(*SCAN_COLUMNS).where(cond), labels).drop("concept")
+    current = current_facts(labelled if rule is None else labelled.where(rule))
+    with_state = current.join(states, on="state_fips", how="left")
     name = trimmed_name("NAME")
     return with_state.select(
         "vintage", "GEOID", name.alias("NAME"), "variable", "estimate", "table_id", "geo_level", "state_fips",
@@ -93,6 +99,10 @@ class Indicator:
             cond = cond & F.col("variable").isin(list(self.codes))
         return cond
 
+    def rule(self) -> Column:
+        """The scope and the label rule; both depend on parts of a fact's key only."""
+        return self.scope() & self.pick() if self.pick is not None else self.scope()
+
     def rows(self, scan: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
         """Derived rows with ``_ord``; ``scan`` may hold more than this indicator's scope."""
         return self.derive(self.picked(scan, prefixes))
@@ -121,7 +131,8 @@ def pick_income_by_age() -> Column:
 
 
 def pick_disability_by_poverty() -> Column:
-    return has_label(_label(), "poverty level", "Disability")
+    """Releases differ in how they write ``With a disability``."""
+    return has_label(_label(), "poverty level", "isability")
 
 
 def pick_owner_value() -> Column:
@@ -191,7 +202,7 @@ def _income_by_age(df: DataFrame) -> DataFrame:
 
 def _disability_by_poverty(df: DataFrame) -> DataFrame:
     return df.select(_short().alias("Geography"), "Year", segment(_label(), 5).alias("Poverty_Status"),
-                     remove_first(segment(_label(), 2), "With a ").alias("Disability_Status"),
+                     F.initcap(remove_first(segment(_label(), 2), "With a ")).alias("Disability_Status"),
                      F.col("estimate").alias("Percent"), "_ord")
 
 
@@ -282,12 +293,8 @@ INDICATORS: dict[str, Indicator] = {
 }
 
 
-def combined_scope(names: Sequence[str]) -> Column:
-    cond = None
-    for name in names:
-        s = INDICATORS[name].scope()
-        cond = s if cond is None else (cond | s)
-    return cond
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
 
 
 def derive_indicator(name: str, facts: DataFrame, labels: DataFrame, states: DataFrame,
@@ -295,7 +302,7 @@ def derive_indicator(name: str, facts: DataFrame, labels: DataFrame, states: Dat
                      keep_order: bool = False) -> DataFrame:
     """One indicator table from the landed tables; ``keep_order`` keeps the ``_ord`` column."""
     spec = INDICATORS[name]
-    scan = labelled_scan(facts, labels, states, spec.scope(), vintages)
+    scan = labelled_scan(facts, labels, states, spec.scope(), vintages, spec.rule())
     rows = spec.rows(scan, prefixes)
     return rows if keep_order else rows.select(*spec.columns)
 
@@ -356,9 +363,10 @@ WHERE table_id = 'S1903' AND geo_level = 'county'
 
 DISABILITY_BY_POVERTY_SQL = "WITH " + LABELLED_FACTS_CTE + """
 SELECT short_name AS Geography, Year, string_split(label, '!!')[5] AS Poverty_Status,
-       regexp_replace(string_split(label, '!!')[2], 'With a ', '') AS Disability_Status, estimate AS Percent
+       replace(replace(string_split(label, '!!')[2], 'With a d', 'D'), 'With a ', '') AS Disability_Status,
+       estimate AS Percent
 FROM shown
-WHERE table_id = 'S1811' AND geo_level = 'county' AND contains(label, 'poverty level') AND contains(label, 'Disability')"""
+WHERE table_id = 'S1811' AND geo_level = 'county' AND contains(label, 'poverty level') AND contains(label, 'isability')"""
 
 HOUSING_BY_TYPE_SQL = "WITH " + LABELLED_FACTS_CTE + """
 SELECT display_name AS Geography, Year, regexp_replace(string_split(label, '!!')[4], '-o', ' O') AS Type,

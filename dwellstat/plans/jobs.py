@@ -170,7 +170,7 @@ def publish_indicator(spark: SparkSession, base_dir: str, name: str, publish_roo
     """Merge an indicator's new rows into its history, publish a new version and read it back in order."""
     t = _tables(spark, base_dir)
     new = ind.derive_indicator(name, t.facts(), t.labels(), t.states(), keep_order=True)
-    history = hist.scan_history(spark, t.history_path(name), _schema(name))
+    history = refresh.indicator_history(spark, name, publish_root, _seeds(t))
     merged = merge_indicator(name, new, history)
     root = publish_root or scratch_path(spark, "published")
     publish_table(spark, merged, root, name, MERGE_RULES[name].order())
@@ -259,6 +259,29 @@ def refresh_all_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.summary
 
 
+def refresh_dashboard(spark: SparkSession, base_dir: str, publish_root: str | None, vintages: list[int] | None = None,
+                      state_fips: str | None = None, county_fips: str | None = None,
+                      places: list[str] | None = None, dry_run: bool = False) -> DataFrame:
+    """Refresh the tables under ``publish_root`` for chosen releases, state, county and places.
+
+    Reports row counts and whether each table got a new version; one without new rows keeps its old version.
+    """
+    t = _tables(spark, base_dir)
+    report = refresh.refresh_indicators(spark, t.facts(), t.labels(), t.states(), publish_root, _seeds(t), vintages, dry_run,
+                                        places, skip_unchanged=False, state_fips=state_fips, county_fips=county_fips)
+    if report.failures:
+        raise RuntimeError(f"indicators failed: {report.failures}")
+    return report.summary.withColumn("published", (F.col("new_rows") > 0) & F.lit(not dry_run))
+
+
+def refresh_county_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's own run: its county and places, release after release into one folder; reports the latest."""
+    d, root = DASHBOARD, scratch_path(spark, "published")
+    for release in (d.release - 1, d.release):
+        summary = refresh_dashboard(spark, base_dir, root, [release], d.state_fips, d.county_fips, list(d.place_prefixes))
+    return summary
+
+
 def publish_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     report = refresh.refresh_indicators(spark, t.facts(), t.labels(), t.states(), None, _seeds(t), dry_run=True)
@@ -269,7 +292,8 @@ def publish_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backfill_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return refresh.backfill_indicators(spark, t.facts(), t.labels(), t.states(), scratch_path(spark, "published"))
+    return refresh.backfill_indicators(spark, t.facts(), t.labels(), t.states(), scratch_path(spark, "published"),
+                                       seed_history=_seeds(t))
 
 
 def refresh_new_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,14 +327,14 @@ def ingest_api_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_api_extracts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     store = scratch_path(spark, "facts-store")
-    ingest_available(spark, base_dir, store, scratch_path(spark, "stream-checkpoint"), "raw_extracts.parquet")
+    ingest_available(spark, _tables(spark, base_dir).path("raw_extracts"), store, scratch_path(spark, "stream-checkpoint"))
     return extracts.read_ingested_facts(spark, store)
 
 
 def stream_current_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "current-facts")
-    current_stream.update_available(spark, base_dir, root, scratch_path(spark, "stream-checkpoint"),
-                                    "survey_facts.parquet")
+    current_stream.update_available(spark, _tables(spark, base_dir).path("survey_facts"), root,
+                                    scratch_path(spark, "stream-checkpoint"))
     return current_stream.read_current_facts(spark, root)
 
 

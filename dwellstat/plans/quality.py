@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from dwellstat import schemas
 from dwellstat.functions.geography import place_name, trimmed_name
 from dwellstat.functions.text import in_set
-from dwellstat.operators.joins import bounded_broadcast
 from dwellstat.plans.indicators import (
-    INDICATORS, LABELLED_FACTS_CTE, burden_bracket_text, income_band_text, value_band_text,
+    INDICATORS, LABELLED_FACTS_CTE, Indicator, any_of, burden_bracket_text, income_band_text, value_band_text,
 )
 from dwellstat.sources.dictionary import attach_labels
 from dwellstat.sources.facts import current_facts
@@ -31,7 +30,7 @@ def _distinct_with_null(c: Column) -> Column:
 
 def unknown_variable_codes(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Landed codes missing from the dictionary of their own vintage."""
-    known = bounded_broadcast(labels.select("vintage", "variable"))
+    known = labels.select("vintage", "variable")
     unknown = facts.select("vintage", "table_id", "variable", "GEOID").join(known, on=["vintage", "variable"],
                                                                              how="left_anti")
     return unknown.groupBy("vintage", "table_id", "variable").agg(
@@ -119,7 +118,7 @@ def geography_name_collisions(facts: DataFrame, states: DataFrame) -> DataFrame:
     """Display names that distinct county or place GEOIDs share, so published rows would merge."""
     geos = facts.where(F.col("geo_level").isin("county", "place")).select(
         "GEOID", trimmed_name("NAME").alias("NAME"), "state_fips").distinct()
-    named = geos.join(bounded_broadcast(states), on="state_fips", how="left").select(
+    named = geos.join(states, on="state_fips", how="left").select(
         place_name(F.col("NAME"), F.col("state_name"), F.col("state_abbr")).alias("Geography"), "GEOID")
     pairs = named.distinct()
     grouped = pairs.groupBy("Geography").agg(F.count(F.lit(1)).alias("geoids"),
@@ -134,15 +133,17 @@ _BAND_CHECKS = [
 ]
 
 
+def _current_labelled(facts: DataFrame, labels: DataFrame, indicators: list[Indicator]) -> DataFrame:
+    """Keys and labels of the current facts that feed any of the indicators, picked before the reduction."""
+    keys = facts.select("GEOID", "NAME", "variable", "vintage", "table_id", "geo_level", "load_id", "loaded_at")
+    scoped = keys.where(any_of(spec.scope() for spec in indicators))
+    return current_facts(attach_labels(scoped, labels).where(any_of(spec.rule() for spec in indicators)))
+
+
 def band_domain_check(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Band texts of the income, value and burden indicators that fall outside their band lists."""
-    scope = None
-    for name, _, _ in _BAND_CHECKS:
-        s = INDICATORS[name].scope()
-        scope = s if scope is None else (scope | s)
-    cur = current_facts(facts.select("GEOID", "NAME", "variable", "vintage", "table_id", "geo_level", "load_id",
-                                     "loaded_at").where(scope))
-    labelled = attach_labels(cur, labels)
+    checked = [INDICATORS[name] for name, _, _ in _BAND_CHECKS]
+    labelled = _current_labelled(facts, labels, checked)
     parts = []
     for name, band, bands in _BAND_CHECKS:
         rows = INDICATORS[name].picked(labelled).select(F.lit(name).alias("indicator"), band().alias("band"))
@@ -176,13 +177,7 @@ def indicator_completeness(facts: DataFrame, labels: DataFrame) -> DataFrame:
     and aggregated once; the promised counts (indicators times vintages rows)
     are broadcast.
     """
-    scope = None
-    for spec in INDICATORS.values():
-        s = spec.scope()
-        scope = s if scope is None else (scope | s)
-    cur = current_facts(facts.select("GEOID", "NAME", "variable", "vintage", "table_id", "geo_level", "load_id",
-                                     "loaded_at").where(scope))
-    labelled = attach_labels(cur, labels)
+    labelled = _current_labelled(facts, labels, list(INDICATORS.values()))
     fact_tags = {name: spec.scope() & (spec.pick() if spec.pick else F.lit(True)) for name, spec in INDICATORS.items()}
     have = _tag_indicators(labelled, fact_tags).groupBy(
         F.col("_tag.indicator").alias("indicator"), "GEOID", "geo_level", "vintage").agg(
@@ -197,10 +192,15 @@ def indicator_completeness(facts: DataFrame, labels: DataFrame) -> DataFrame:
     dictionary = labels.select("vintage", "variable", "label")
     expected = _tag_indicators(dictionary, {name: promised(spec) for name, spec in INDICATORS.items()}).groupBy(
         F.col("_tag.indicator").alias("indicator"), "vintage").agg(F.count_distinct("_tag.dims").alias("expected_rows"))
-    joined = have.join(bounded_broadcast(expected), on=["indicator", "vintage"], how="left")
-    return joined.select("indicator", "GEOID", "geo_level", "vintage",
-                         F.coalesce("expected_rows", F.lit(0)).cast("long").alias("expected_rows"), "rows",
-                         (F.col("rows") == F.coalesce("expected_rows", F.lit(0))).alias("complete"))
+    levels = F.create_map(*(part for name, spec in INDICATORS.items() for part in (
+        F.lit(name), F.array(*map(F.lit, spec.levels)))))
+    promises = expected.withColumn("geo_level", F.explode(levels[F.col("indicator")]))
+    landed = facts.select("GEOID", "geo_level", "vintage").distinct()
+    due = landed.join(promises, on=["vintage", "geo_level"])
+    joined = due.join(have, on=["indicator", "GEOID", "geo_level", "vintage"], how="full")
+    counts = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("expected_rows", "rows")}
+    return joined.select("indicator", "GEOID", "geo_level", "vintage", *(count.alias(name) for name, count in counts.items()),
+                         (counts["rows"] == counts["expected_rows"]).alias("complete"))
 
 
 # Reference SQL (DuckDB dialect) for the reports with one exact answer.

@@ -4,11 +4,10 @@
   scan of current facts, merges each with its history and publishes it as a new
   version. A table that fails keeps its previous version and the others still
   finish. A dry run computes and counts everything and writes nothing.
-* :func:`backfill_indicators` rebuilds tables over a range of vintages and
-  replaces them without merging; because vintage is a column it is one plan,
-  equal to the union of single-vintage runs.
+* :func:`backfill_indicators` does the same for a range of vintages at once; the
+  result equals that of single-vintage runs one after the other.
 * :func:`refresh_new_deliveries` recomputes only the indicators and vintages that
-  received deliveries since the last run, tracked by a published watermark.
+  received deliveries which no earlier run has taken in, whenever they landed.
 
 History for an indicator is its newest published version; before the first
 publish it is the seed table given (an exported sheet), or nothing.
@@ -19,15 +18,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellstat import schemas
-from dwellstat.plans.indicators import INDICATORS, combined_scope, labelled_scan
-from dwellstat.plans.merge import MERGE_RULES, merge_counts, merge_indicator, tag_new
+from dwellstat.plans.indicators import INDICATORS, any_of, labelled_scan
+from dwellstat.plans.merge import MERGE_RULES, merge_counts, merge_indicator
 from dwellstat.session import checkpoint_root
 from dwellstat.sinks.publish import Published, latest_version, publish_table, read_published
 from dwellstat.sources.history import scan_history
@@ -36,7 +36,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("indicator", T.StringType()), T.StructField("new_rows", T.LongType()),
     T.StructField("published_rows", T.LongType()),
 ])
-WATERMARK_TABLE = "delivery_watermark"
+PROCESSED_TABLE = "processed_deliveries"
 # Indicator tables are independent; this many of them have jobs in flight at once.
 PARALLEL_TABLES = 8
 
@@ -49,6 +49,8 @@ class RefreshReport:
     merged: dict[str, DataFrame] = field(default_factory=dict)
     published: dict[str, Published] = field(default_factory=dict)
     failures: dict[str, str] = field(default_factory=dict)
+    #: Indicators without any new row, which keep their old version: a reworded label may have emptied them.
+    without_new_rows: list[str] = field(default_factory=list)
 
 
 def indicator_history(spark: SparkSession, name: str, publish_root: str | None,
@@ -97,9 +99,13 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
                        vintages: Sequence[int] | None = None, dry_run: bool = False,
                        prefixes: Sequence[str] | None = None, names: Sequence[str] | None = None,
                        skip_unchanged: bool = True, parallel: int = PARALLEL_TABLES,
-                       vintages_by_name: dict[str, Sequence[int]] | None = None) -> RefreshReport:
+                       vintages_by_name: dict[str, Sequence[int]] | None = None,
+                       state_fips: str | None = None, county_fips: str | None = None) -> RefreshReport:
     """Derive, merge and publish the indicator tables; ``dry_run`` writes nothing.
 
+    ``state_fips`` and ``county_fips`` keep the new rows of one state and county;
+    places belong to no county and are chosen by ``prefixes``.
+
     ``vintages_by_name`` narrows single indicators to their own vintages; all of
     them still share one scan.
     """
@@ -107,13 +113,17 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         raise ValueError("a publishing refresh needs publish_root")
     names = list(names or INDICATORS)
     own = {name: list(v) for name, v in (vintages_by_name or {}).items()}
-    scope = None
-    for name in names:
-        part = INDICATORS[name].scope()
-        if name in own:
-            part = part & F.col("vintage").isin(own[name])
-        scope = part if scope is None else (scope | part)
-    scan = _shared_scan(labelled_scan(facts, labels, states, scope, vintages), dry_run)
+
+    def wanted(name: str, part: Column) -> Column:
+        return part & F.col("vintage").isin(own[name]) if name in own else part
+
+    labelled = labelled_scan(facts, labels, states, any_of(wanted(name, INDICATORS[name].scope()) for name in names), vintages,
+                             any_of(wanted(name, INDICATORS[name].rule()) for name in names))
+    if state_fips:
+        labelled = labelled.where(F.col("state_fips") == state_fips)
+    if county_fips:
+        labelled = labelled.where((F.col("geo_level") == "place") | (F.col("county_fips") == county_fips))
+    scan = _shared_scan(labelled, dry_run)
     report = RefreshReport(summary=None)
 
     def refresh_one(name: str):
@@ -129,6 +139,10 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         else:
             row = merged.agg(F.coalesce(F.sum("_new_copies"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("p")).first()
             counts = (int(row["n"]), int(row["p"]))
+        current = latest_version(spark, publish_root, name)
+        if not counts[0]:
+            merged.unpersist()
+            return merged, counts, Published(name, current, False)
         try:
             published = publish_table(spark, merged, publish_root, name, MERGE_RULES[name].order(), skip_unchanged)
         finally:
@@ -148,6 +162,8 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
             continue
         merged, (new_rows, published_rows), published = outcome
         report.merged[name] = merged
+        if not new_rows:
+            report.without_new_rows.append(name)
         if published is not None:
             report.published[name] = published
         report_rows.append((name, new_rows, published_rows))
@@ -158,10 +174,10 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
 def backfill_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame, states: DataFrame,
                         publish_root: str | None, first_vintage: int | None = None, last_vintage: int | None = None,
                         names: Sequence[str] | None = None, prefixes: Sequence[str] | None = None,
-                        dry_run: bool = False) -> DataFrame:
-    """Rebuild indicator tables over a vintage range and replace them (no merge).
+                        dry_run: bool = False, seed_history: dict[str, str] | None = None) -> DataFrame:
+    """Merge the rows of a range of vintages into the indicator tables, as refreshes of each vintage would.
 
-    Returns ``indicator, period, rows``: the rows each rebuilt table holds per period.
+    Returns ``indicator, period, rows``: the rows each table holds per period afterwards.
     """
     names = list(names or INDICATORS)
     vintages = None
@@ -169,52 +185,42 @@ def backfill_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame
         lo = first_vintage if first_vintage is not None else last_vintage
         hi = last_vintage if last_vintage is not None else first_vintage
         vintages = list(range(lo, hi + 1))
-    scan = _shared_scan(labelled_scan(facts, labels, states, combined_scope(names), vintages), dry_run)
-
-    def rebuilt(name: str) -> DataFrame:
-        return tag_new(INDICATORS[name].rows(scan, prefixes), schemas.INDICATOR_SCHEMAS[name])
-
-    if not dry_run:
-        results = run_per_table(
-            names, lambda name: publish_table(spark, rebuilt(name), publish_root, name, MERGE_RULES[name].order()))
-        failed = {name: r for name, r in results.items() if isinstance(r, Exception)}
-        if failed:
-            raise RuntimeError(f"backfill failed for {sorted(failed)}: {next(iter(failed.values()))}")
-    counts = []
-    for name in names:
-        rows = rebuilt(name)
-        period = "Years" if "Years" in rows.columns else "Year"
-        counts.append(rows.groupBy(F.col(period).alias("period")).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("indicator"), "period", "rows"))
-    summary = counts[0]
-    for part in counts[1:]:
-        summary = summary.unionByName(part)
-    return summary
+    report = refresh_indicators(spark, facts, labels, states, publish_root, seed_history, vintages, dry_run, prefixes, names)
+    if report.failures:
+        raise RuntimeError(f"backfill failed: {report.failures}")
 
+    def periods(name: str) -> DataFrame:
+        version = None if dry_run else report.published[name].path
+        rows = spark.read.parquet(version) if version else report.merged[name]
+        period = "Years" if "Years" in rows.columns else "Year"
+        return rows.groupBy(F.col(period).alias("period")).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("indicator"), "period", "rows")
 
-def _watermark(spark: SparkSession, publish_root: str):
-    if not latest_version(spark, publish_root, WATERMARK_TABLE):
-        return None
-    row = read_published(spark, publish_root, WATERMARK_TABLE).first()
-    return row["loaded_through"] if row else None
+    return reduce(DataFrame.unionByName, map(periods, names))
 
 
 def refresh_new_deliveries(spark: SparkSession, facts: DataFrame, labels: DataFrame, states: DataFrame,
                            publish_root: str, seed_history: dict[str, str] | None = None,
                            prefixes: Sequence[str] | None = None, dry_run: bool = False) -> DataFrame:
-    """Recompute only indicators whose tables got deliveries after the last run's watermark.
+    """Recompute only indicators whose tables got deliveries that no earlier run has taken in.
 
-    New deliveries are facts landed after the watermark. Their (table, vintage)
-    pairs, a set bounded by tables times vintages, pick the indicators and the
-    vintages to rebuild from current facts; each rebuilt slice is merged into
-    the published table. Returns ``indicator, vintages, geographies, new_rows,
+    The ids of processed deliveries are a published table, so a delivery counts
+    whenever it lands or becomes visible. The (table, vintage) pairs of new ones,
+    a set bounded by tables times vintages, pick the indicators and the vintages
+    to rebuild from current facts; each rebuilt slice is merged into the
+    published table. Returns ``indicator, vintages, geographies, new_rows,
     published_rows`` for the indicators touched, where ``geographies`` counts
     the geography and vintage pairs that received deliveries.
     """
-    mark = _watermark(spark, publish_root)
-    landed = facts if mark is None else facts.where(F.col("loaded_at") > F.lit(mark))
-    touched = landed.groupBy("table_id", "geo_level", "vintage").agg(
-        F.max("loaded_at").alias("loaded_through"), F.count_distinct("GEOID").alias("_geos"))
+    checkpoint_root(spark)
+    new_ids = facts.select("load_id").distinct()
+    processed = None
+    if latest_version(spark, publish_root, PROCESSED_TABLE):
+        processed = read_published(spark, publish_root, PROCESSED_TABLE)
+        new_ids = new_ids.join(processed, "load_id", "left_anti")
+    new_ids = new_ids.checkpoint()
+    touched = facts.join(new_ids, "load_id", "left_semi").groupBy("table_id", "geo_level", "vintage").agg(
+        F.count_distinct("GEOID").alias("_geos"))
     pairs = touched.collect()  # one row per table, level and vintage: bounded by the survey's shape
     hits = {}
     for name, spec in INDICATORS.items():
@@ -233,8 +239,7 @@ def refresh_new_deliveries(spark: SparkSession, facts: DataFrame, labels: DataFr
             rows.append((name, len(vintages_by_name[name]), sum(int(p["_geos"]) for p in hit),
                          counts[name]["new_rows"], counts[name]["published_rows"]))
     if pairs and not dry_run:
-        through = max(p["loaded_through"] for p in pairs)
-        stamp = spark.createDataFrame([(through,)], "loaded_through timestamp")
-        publish_table(spark, stamp, publish_root, WATERMARK_TABLE)
+        done = new_ids if processed is None else processed.unionByName(new_ids)
+        publish_table(spark, done, publish_root, PROCESSED_TABLE)
     schema = ("indicator string, vintages long, geographies long, new_rows long, published_rows long")
     return spark.createDataFrame(rows, schema)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from dwellstat import schemas
 from dwellstat.functions.geography import place_name, short_name, tract_name, trimmed_name
 from dwellstat.operators.aggregate import sum_skip_nulls
-from dwellstat.operators.joins import bounded_broadcast
 from dwellstat.plans.indicators import cost_burden_group
 from dwellstat.sources.dictionary import attach_labels
 from dwellstat.sources.facts import CURRENT_FACTS_CTE, current_facts
@@ -35,7 +34,7 @@ def label_facts(facts: DataFrame, labels: DataFrame) -> DataFrame:
 def clean_geography_names(facts: DataFrame, states: DataFrame) -> DataFrame:
     """Short, place and tract display names of every landed geography and trimmed name."""
     geos = facts.select("GEOID", trimmed_name("NAME").alias("NAME"), "geo_level", "state_fips").distinct()
-    named = geos.join(bounded_broadcast(states), on="state_fips", how="left")
+    named = geos.join(states, on="state_fips", how="left")
     name, sname, abbr = F.col("NAME"), F.col("state_name"), F.col("state_abbr")
     return named.select(
         "GEOID", "NAME", "geo_level",
@@ -59,7 +58,7 @@ def classify_by_lookup(codes: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     flat = lookup.select("label", "position", F.explode("variables").alias("variable"))
     first = flat.groupBy("variable").agg(F.min_by("label", "position").alias("population"))
-    return codes.join(bounded_broadcast(first), on="variable", how="left")
+    return codes.join(first, on="variable", how="left")
 
 
 def classify_variables(facts: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def state_total_housing_units(facts: DataFrame, states: DataFrame) -> DataFrame:
         sum_skip_nulls("estimate").alias("total_units"),
         F.count_if(F.col("estimate").isNull()).alias("null_counties"),
     )
-    abbr = bounded_broadcast(states.select("state_fips", "state_abbr"))
+    abbr = states.select("state_fips", "state_abbr")
     return totals.join(abbr, on="state_fips", how="left").select(
         "state_fips", "vintage", "state_abbr", "counties", "total_units", "null_counties")
 

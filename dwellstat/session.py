@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"a cluster needs {CHECKPOINT_CONF}: a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="dwellstat-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

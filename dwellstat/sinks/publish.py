@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwellstat.operators.ordering import with_row_positions
-from dwellstat.sources.history import conform, empty_table
+from dwellstat.sources.history import CSV_OPTIONS, conform, empty_table
 
 _VERSION = re.compile(r"^version-(\d{10})-[0-9a-f]+$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
@@ -107,7 +108,8 @@ def read_published(spark: SparkSession, root: str, name: str, schema: T.StructTy
 
 def fingerprint(df: DataFrame, columns: Sequence[str]) -> tuple[int, object]:
     """Row count and an order-free multiset hash of the rows, in one aggregation."""
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in columns]).cast("decimal(38,0)")
+    # The hash skips NULL, so a flag tells in which column it stands.
+    h = F.xxhash64(*[part for c in columns for part in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]).cast("decimal(38,0)")
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
     return row["n"], row["h"]
 
@@ -140,6 +142,7 @@ def export_csv(spark: SparkSession, root: str, name: str, path: str, position_co
     Rows are range-partitioned by position, so part files follow one another in
     order and no single task has to hold the table. ``headings`` renames
     columns for display (for example :data:`dwellstat.schemas.DISPLAY_NAMES`).
+    Text is kept as given, blanks included; NULL is written as :data:`dwellstat.sources.history.CSV_NULL`.
     """
     source = latest_version(spark, root, name)
     if source is None:
@@ -149,5 +152,5 @@ def export_csv(spark: SparkSession, root: str, name: str, path: str, position_co
     out = df.select(*visible, F.col("_row_pos").alias(position_column)).orderBy(position_column)
     if headings:
         out = out.withColumnsRenamed({k: v for k, v in headings.items() if k in out.columns})
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path

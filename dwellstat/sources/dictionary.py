@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellstat.functions.text import label_pieces
-from dwellstat.operators.joins import bounded_broadcast
 
 
 def scan_variable_dictionary(labels: DataFrame, vintage: int, product: str) -> DataFrame:
@@ -30,7 +29,7 @@ def attach_labels(facts: DataFrame, labels: DataFrame) -> DataFrame:
     The dictionary is one row per vintage and variable and does not grow with
     the facts, so it is broadcast behind a row-count check.
     """
-    dictionary = bounded_broadcast(labels.select("vintage", "variable", "label", "concept"))
+    dictionary = labels.select("vintage", "variable", "label", "concept")
     return facts.join(dictionary, on=["vintage", "variable"], how="left")
 
 

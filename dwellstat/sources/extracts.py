@@ -32,6 +32,8 @@ GEOGRAPHY_TAILS = {
     "county": ["state", "county"],
     "place": ["state", "place"],
 }
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+END_OF_BODY = "end of response body"
 
 
 def _header() -> Column:
@@ -94,7 +96,9 @@ def _reason(parsed: Column) -> Column:
     unique_names = (F.size(F.array_distinct(header)) == F.size(header)) & ~F.exists(header, lambda h: h.isNull())
     well_formed = F.coalesce(unique_names & uniform & geography_width(header).isNotNull() & _paired(header),
                              F.lit(False))
-    return (F.when(~shape.startswith("ARRAY<ARRAY<") | (shape != STRING_TABLE), "not_table")
+    no_rows = (shape == "ARRAY<VOID>") & (F.size(table) == 0)
+    is_table = no_rows | shape.isin(STRING_TABLE, "ARRAY<ARRAY<VOID>>") & ~F.exists(table, lambda row: row.isNull())
+    return (F.when(~F.coalesce(is_table, F.lit(False)), "not_table")
             .when(header.isNull() | (F.try_element_at(header, F.lit(1)) != "NAME"), "bad_shape")
             .when(~well_formed, "bad_shape"))
 
@@ -110,20 +114,32 @@ def _decodable(parsed: Column) -> Column:
 
 
 def check_extracts(raw: DataFrame) -> DataFrame:
-    """Raw responses with ``_table`` (the parsed rows) and ``reason`` (NULL when ingestible)."""
+    """Raw responses with ``_table`` (the parsed rows) and ``reason`` (NULL when ingestible).
+
+    A body is parsed as the first item of an array that ends in a known text;
+    anything that follows a complete value then shows.
+    """
     kept = [c for c in raw.columns if c != "body"]
-    parsed = raw.select(*kept, F.col("body").isNull().alias("_null_body"),
-                        F.try_parse_json("body").alias("_v"))
-    typed = parsed.select(
-        *kept, "_null_body", F.col("_v").isNull().alias("_not_json"),
-        F.struct(F.schema_of_variant(F.col("_v")).alias("shape"),
-                 F.try_variant_get(F.col("_v"), "$", "array<array<string>>").alias("table")).alias("_parsed"),
-    )
+    closed = F.concat(F.lit("["), F.col("body"), F.lit(f',"{END_OF_BODY}"]'))
+    parsed = raw.select(*kept, F.col("body").isNull().alias("_null_body"), closed.alias("_closed"), F.try_parse_json(closed).alias("_v"))
+
+    def checked(value: Column) -> Column:
+        body = F.try_variant_get(value, "$[0]", "variant")
+        return F.struct(
+            (F.try_variant_get(value, "$[1]", "string") == END_OF_BODY).alias("whole"),
+            F.schema_of_variant(body).alias("shape"), F.try_variant_get(body, "$", "array<array<string>>").alias("table"))
+
+    typed = parsed.select(*kept, "_null_body", "_closed", F.col("_v").isNull().alias("_unread"), bind_once(F.col("_v"), checked).alias("_parsed"))
+    # An object that repeats a key is JSON, though no variant can hold it.
+    items = F.from_json("_closed", "array<string>")
+    is_json = F.when(F.col("_unread"), (F.size(items) == 2) & (F.element_at(items, -1) == END_OF_BODY)).otherwise(F.col("_parsed.whole"))
     reason = (F.when(F.col("_null_body"), "null_body")
-              .when(F.col("_not_json"), "not_json")
+              .when(~F.coalesce(is_json, F.lit(False)), "not_json")
+              .when(F.col("_unread"), "not_table")
               .otherwise(bind_once(F.col("_parsed"), _reason)))
+    whole = F.coalesce(F.col("_parsed.whole"), F.lit(False))
     return typed.select(*kept, F.col("_parsed.table").alias("_table"), reason.alias("reason"),
-                        bind_once(F.col("_parsed"), _decodable).alias("_decodable"))
+                        (whole & bind_once(F.col("_parsed"), _decodable)).alias("_decodable"))
 
 
 def quarantine_bad_extracts(raw: DataFrame) -> DataFrame:
@@ -152,8 +168,11 @@ def decode_extract_rows(raw: DataFrame) -> DataFrame:
 
 
 def to_estimate(text: Column) -> Column:
-    """Text value to a number; non-numbers and the missing-value sentinels become NULL."""
-    value = text.try_cast("double")
+    """Text value to a number; non-numbers and the missing-value sentinels become NULL.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and ``12d``.
+    """
+    value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     return F.when(~value.isin(schemas.MISSING_VALUE_SENTINELS), value)
 
 
@@ -240,16 +259,15 @@ def ingest_extracts(spark: SparkSession, raw: DataFrame, store_root: str) -> dic
     stores nested arrays slowly, and parsing is the cheaper of the two.
     """
     facts_path, quarantine_path = f"{store_root}/facts", f"{store_root}/quarantine"
-    rows = extract_rows(check_extracts(raw))
+    new = raw
     done = _ingested_ids(spark, facts_path, _landed_partitions(raw))
     if done is not None:
-        rows = rows.join(done, on="extract_id", how="left_anti")
-    rows.write.mode("append").partitionBy("vintage", "table_id", "geo_level").parquet(facts_path)
-    bad = quarantine_bad_extracts(raw)
+        new = raw.join(done, on="extract_id", how="left_anti")
+    extract_rows(check_extracts(new)).write.mode("append").partitionBy("vintage", "table_id", "geo_level").parquet(facts_path)
     done_bad = _ingested_ids(spark, quarantine_path)
     if done_bad is not None:
-        bad = bad.join(done_bad, on="extract_id", how="left_anti")
-    bad.write.mode("append").parquet(quarantine_path)
+        new = new.join(done_bad, on="extract_id", how="left_anti")
+    quarantine_bad_extracts(new).write.mode("append").parquet(quarantine_path)
     return {"facts": facts_path, "quarantine": quarantine_path}
 
 

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CSV_NULL = "\\N"
+#: How exports are written and read back without changing a text.
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "escape": '"', "multiLine": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def conform_columns(df: DataFrame, schema: T.StructType) -> list:
     """Columns cast to the declared types and order; absent ones as typed NULLs."""
@@ -44,7 +49,7 @@ def scan_history(spark: SparkSession, path: str | None, schema: T.StructType, fm
     try:
         if fmt == "csv":
             text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-            df = spark.read.schema(text_schema).option("header", True).csv(path)
+            df = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
         else:
             df = spark.read.parquet(path)
     except AnalysisException as exc:

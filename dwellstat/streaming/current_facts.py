@@ -2,14 +2,14 @@
 
 The table is an upsert on vintage, geography and variable, stored merge-on-read:
 
-* every micro-batch is reduced to its latest delivery per key and written as
-  a new change folder ``<root>/changes/seq=<n>``, ``n`` rising with time (the
-  stream's own batch ids restart with every new checkpoint, so they cannot
-  order changes across restarts);
-* readers reduce the newest snapshot plus later changes to the latest delivery
-  per key (greatest ``loaded_at``, then ``load_id``), so arrival order does not
-  matter and a late row of an older delivery never replaces a newer one;
-* :func:`compact_current_facts` folds the changes into a new snapshot version.
+* every micro-batch is reduced to its latest delivery per key and written as a
+  new change folder under ``<root>/changes``, with a name of its own;
+* :func:`compact_current_facts` folds changes into a snapshot, which also lists
+  the change folders it contains;
+* readers take one snapshot and every committed change that it does not list,
+  and reduce them to the latest delivery per key (greatest ``loaded_at``, then
+  ``load_id``). Neither clocks nor the order of commits matter, and a late row of
+  an older delivery never replaces a newer one.
 
 A replayed micro-batch after a restart writes rows identical to the first
 attempt, which the per-key reduction collapses, so restarts neither lose nor
@@ -18,8 +18,6 @@ repeat a row. Nothing is ever deleted or rewritten in place.
 
 from __future__ import annotations
 
-import re
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +26,21 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellstat import schemas
 from dwellstat.sinks.publish import hadoop_path
 from dwellstat.sources.facts import current_facts
+from dwellstat.streaming.landing import FILES_PER_BATCH, landed_stream
 
-_SNAPSHOT = re.compile(r"^snapshot-(\d{20})-[0-9a-f]+$")
 COLUMNS = schemas.FACTS.fieldNames()
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Upsert one micro-batch: its latest row per key, written as the next change folder."""
+    """Upsert one micro-batch: its latest row per key, written as a new change folder."""
     latest = current_facts(batch.select(*COLUMNS))
-    seq = time.time_ns() // 1000
-    latest.write.mode("errorifexists").parquet(f"{root}/changes/seq={seq:020d}")
+    latest.write.mode("errorifexists").parquet(f"{root}/changes/change-{uuid.uuid4().hex}")
 
 
 def start_current_facts_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                               files: str = "*.parquet", files_per_batch: int = 1,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep ``root`` up to date with the fact files landing in folder ``source`` (names matching ``files``)."""
-    stream = (spark.readStream.schema(schemas.FACTS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", files).parquet(source))
+                               files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Keep ``root`` up to date with the fact files of the landed table ``source``."""
+    stream = landed_stream(spark, source, schemas.FACTS, files_per_batch)
     writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(batch, batch_id, root))
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -53,63 +48,40 @@ def start_current_facts_stream(spark: SparkSession, source: str, root: str, chec
     return writer.start()
 
 
-def update_available(spark: SparkSession, source: str, root: str, checkpoint: str, files: str = "*.parquet",
-                     files_per_batch: int = 1) -> None:
+def update_available(spark: SparkSession, source: str, root: str, checkpoint: str,
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Apply every fact file landed so far and return once it is committed."""
-    query = start_current_facts_stream(spark, source, root, checkpoint, files, files_per_batch)
+    query = start_current_facts_stream(spark, source, root, checkpoint, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    fs, base = hadoop_path(spark, f"{root}/snapshots")
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        m = _SNAPSHOT.match(status.getPath().getName())
-        marker_fs, marker = hadoop_path(spark, f"{root}/snapshots/{status.getPath().getName()}/_SUCCESS")
-        if m and marker_fs.exists(marker):
-            found.append((int(m.group(1)), f"{root}/snapshots/{status.getPath().getName()}"))
-    return sorted(found)
+def _committed(spark: SparkSession, folder: str, rows: str = "") -> set[str]:
+    """Names below ``folder`` whose rows carry Spark's ``_SUCCESS`` marker."""
+    store, base = hadoop_path(spark, folder)
+    if not store.exists(base):
+        return set()
+    names = [status.getPath().getName() for status in store.listStatus(base)]
+    return {name for name in names if store.exists(hadoop_path(spark, f"{folder}/{name}{rows}/_SUCCESS")[1])}
 
 
-def _change_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """Committed change folders (with Spark's ``_SUCCESS`` marker), oldest first."""
-    fs, base = hadoop_path(spark, f"{root}/changes")
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("seq="):
-            marker_fs, marker = hadoop_path(spark, f"{root}/changes/{name}/_SUCCESS")
-            if marker_fs.exists(marker):
-                found.append((int(name[4:]), f"{root}/changes/{name}"))
-    return sorted(found)
+def _newest_snapshot(spark: SparkSession, root: str) -> tuple[str | None, set[str]]:
+    """The snapshot that contains most changes, and their names: one for each micro-batch so far."""
+    found = [(name, {row.change for row in spark.read.parquet(f"{root}/snapshots/{name}/contains").collect()})
+             for name in _committed(spark, f"{root}/snapshots", "/rows")]
+    return max(found, key=lambda snapshot: (len(snapshot[1]), snapshot[0]), default=(None, set()))
 
 
-def _latest_change(spark: SparkSession, root: str) -> int | None:
-    """Sequence number of the newest committed change folder (a listing, no data read)."""
-    folders = _change_folders(spark, root)
-    return folders[-1][0] if folders else None
-
-
-def _current_through(spark: SparkSession, root: str, through: int | None) -> DataFrame:
-    """Snapshot plus committed changes up to ``through``, one row per key.
+def _current(spark: SparkSession, root: str, changes: set[str]) -> DataFrame:
+    """One row per key from the newest snapshot and those of ``changes`` that it does not contain.
 
     Each snapshot and each change folder already holds one row per key, so a
     single source is returned as it is; several are reduced per key.
     """
-    sources = []
-    after = -1
-    snaps = _snapshots(spark, root)
-    if snaps:
-        after, path = snaps[-1]
-        sources.append(path)
-    sources += [path for seq, path in _change_folders(spark, root)
-                if seq > after and (through is None or seq <= through)]
+    snapshot, contained = _newest_snapshot(spark, root)
+    sources = [f"{root}/snapshots/{snapshot}/rows"] * (snapshot is not None)
+    sources += [f"{root}/changes/{name}" for name in sorted(changes - contained)]
     if not sources:
         return spark.createDataFrame([], schemas.FACTS)
     rows = spark.read.schema(schemas.FACTS).parquet(*sources).select(*COLUMNS)
@@ -117,16 +89,17 @@ def _current_through(spark: SparkSession, root: str, through: int | None) -> Dat
 
 
 def read_current_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The current facts table: newest snapshot plus the changes after it, latest delivery per key."""
-    return _current_through(spark, root, None)
+    """The current facts table: the latest delivery per key of all committed changes."""
+    return _current(spark, root, _committed(spark, f"{root}/changes"))
 
 
 def compact_current_facts(spark: SparkSession, root: str) -> str | None:
-    """Write the current table as a new snapshot covering every change committed so far."""
-    through = _latest_change(spark, root)
-    if through is None:
+    """Write the current table as a new snapshot of every change committed so far."""
+    changes = _committed(spark, f"{root}/changes")
+    if not changes:
         return None
-    snapshot = _current_through(spark, root, through)
-    path = f"{root}/snapshots/snapshot-{through:020d}-{uuid.uuid4().hex[:8]}"
-    snapshot.write.mode("errorifexists").parquet(path)
+    path = f"{root}/snapshots/snapshot-{uuid.uuid4().hex}"
+    contained = changes | _newest_snapshot(spark, root)[1]
+    spark.createDataFrame([(name,) for name in sorted(contained)], "change string").coalesce(1).write.parquet(f"{path}/contains")
+    _current(spark, root, changes).write.mode("errorifexists").parquet(f"{path}/rows")
     return path

@@ -15,18 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwellstat import schemas
 from dwellstat.sources.extracts import ingest_extracts
+from dwellstat.streaming.landing import FILES_PER_BATCH, landed_stream
 
 
 def start_extract_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                         files: str = "*.parquet", files_per_batch: int = 1, available_now: bool = True,
+                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
-    """Start ingesting the Parquet files landing in folder ``source`` (names matching ``files``).
+    """Start ingesting the Parquet files of the landed table ``source``.
 
     ``available_now`` processes what has landed and stops; otherwise the query
     keeps running with the given ``processing_time`` trigger.
     """
-    stream = (spark.readStream.schema(schemas.RAW_EXTRACTS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", files).parquet(source))
+    stream = landed_stream(spark, source, schemas.RAW_EXTRACTS, files_per_batch)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_extracts(batch.sparkSession, batch, store_root)
@@ -40,9 +40,9 @@ def start_extract_stream(spark: SparkSession, source: str, store_root: str, chec
 
 
 def ingest_available(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                     files: str = "*.parquet", files_per_batch: int = 1) -> None:
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Ingest everything landed so far and return once it is committed."""
-    query = start_extract_stream(spark, source, store_root, checkpoint, files, files_per_batch)
+    query = start_extract_stream(spark, source, store_root, checkpoint, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -116,6 +116,9 @@ def test_indicator_completeness_matches_per_indicator_counts(spark, small_dir):
         for r in spec.picked(labelled).groupBy("GEOID", "vintage").agg(F.count_distinct(dims).alias("n")).collect():
             e = per_vintage.get(r.vintage, 0)
             expected[(name, r.GEOID, r.vintage)] = (e, r.n, e == r.n)
+        for r in t.facts().where(F.col("geo_level").isin(list(spec.levels))).select("GEOID", "vintage").distinct().collect():
+            if r.vintage in per_vintage:
+                expected.setdefault((name, r.GEOID, r.vintage), (per_vintage[r.vintage], 0, False))
     assert got == expected
 
 
