@@ -32,7 +32,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A blank before other white space or the end; a pre-token starts at every other blank.
 UNEVEN_BLANK = re.compile(r" (?:\s|\Z)")
-MAX_KNOWN_PIECES = 250_000
+MAX_KNOWN_PIECES = 400_000
 
 
 def _stand_ins() -> str:
@@ -86,15 +86,14 @@ class ByteBpe:
 
     def encode(self, text: str) -> list[int]:
         pieces, known = self.pieces(text), self.known
-        try:
-            return [number for piece in pieces for number in known[piece]]
-        except KeyError:
-            if len(known) + len(pieces) > MAX_KNOWN_PIECES:
+        new = {*pieces}.difference(known)
+        if new:
+            if len(known) + len(new) > MAX_KNOWN_PIECES:
                 known.clear()
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = self._encode_piece(piece)
-            return [number for piece in pieces for number in known[piece]]
+                new = {*pieces}
+            for piece in new:
+                known[piece] = self._encode_piece(piece)
+        return [number for piece in pieces for number in known[piece]]
 
     def count(self, piece: str) -> int:
         """The number of tokens of one piece."""
@@ -106,9 +105,16 @@ class ByteBpe:
         return len(found)
 
     def _encode_piece(self, piece: str) -> list[int]:
-        tokenize = self.tokenizer.model.tokenize
-        return [token.id for part in PRE_TOKEN.findall(piece)
-                for token in tokenize(part.encode().decode("latin-1").translate(STAND_INS))]
+        """Ids of a piece; its pre-tokens are remembered too, as words recur beside other punctuation."""
+        found = []
+        is_word = piece[0] == " " and piece.isascii() and piece[1:].isalpha()
+        for part in [piece] if is_word else PRE_TOKEN.findall(piece):
+            ids = self.known.get(part)
+            if ids is None:
+                ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(STAND_INS))]
+                self.known[part] = ids
+            found += ids
+        return found
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join([self.bytes_of[number] for number in ids])
