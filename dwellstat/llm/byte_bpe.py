@@ -172,7 +172,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, *, ids_column:
         bpe = codec(model.value)
         for batch in _small(batches):
             column = batch.column(ids_column)
-            texts = [bpe.decode(ids or ()) for ids in column.to_pylist()]
+            ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+            texts = [bpe.decode(ids[start:end].tolist()) for start, end in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return source.mapInArrow(decode, schema)
