@@ -78,7 +78,7 @@ class Indicator:
     name: str
     table_id: str
     levels: tuple[str, ...]
-    derive: Callable[[DataFrame], DataFrame]
+    derive: Callable[[DataFrame, Sequence[str]], DataFrame]
     codes: tuple[str, ...] = ()
     uses_places: bool = False
     pick: Callable[[], Column] | None = None
@@ -103,9 +103,12 @@ class Indicator:
         """The scope and the label rule; both depend on parts of a fact's key only."""
         return self.scope() & self.pick() if self.pick is not None else self.scope()
 
-    def rows(self, scan: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
-        """Derived rows with ``_ord``; ``scan`` may hold more than this indicator's scope."""
-        return self.derive(self.picked(scan, prefixes))
+    def rows(self, scan: DataFrame, prefixes: Sequence[str] | None = None, keep_geoid: bool = False) -> DataFrame:
+        """Derived rows with ``_ord``; ``scan`` may hold more than this indicator's scope.
+
+        ``keep_geoid`` adds GEOID to every row and group, so that places sharing a display name stay apart.
+        """
+        return self.derive(self.picked(scan, prefixes), ["GEOID"] if keep_geoid else [])
 
     def picked(self, scan: DataFrame, prefixes: Sequence[str] | None = None) -> DataFrame:
         """The labelled facts this indicator reads: its scope, places and label rule."""
@@ -184,72 +187,72 @@ def cost_burden_group(variable: Column) -> Column:
     return expr
 
 
-def _income_by_tenure(df: DataFrame) -> DataFrame:
+def _income_by_tenure(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     pct = _label().contains("Percent")
-    grouped = df.groupBy(_short().alias("Geography"), "Year", tenure_of_label().alias("Tenure"),
+    grouped = df.groupBy(*keys, _short().alias("Geography"), "Year", tenure_of_label().alias("Tenure"),
                          income_band_text().alias("_band")).agg(
         sum_where(~pct, "estimate").alias("Housing_Units"), sum_where(pct, "estimate").alias("Percentage"),
         F.min("_ord").alias("_ord"))
-    return grouped.select("Geography", "Year", "Tenure",
+    return grouped.select(*keys, "Geography", "Year", "Tenure",
                           to_category("_band", schemas.INCOME_BANDS).alias("Median_HH_Income"),
                           "Housing_Units", "Percentage", "_ord")
 
 
-def _income_by_age(df: DataFrame) -> DataFrame:
-    return df.select(_short().alias("Geography"), "Year", age_of_label().alias("Age"),
+def _income_by_age(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys, _short().alias("Geography"), "Year", age_of_label().alias("Age"),
                      F.col("estimate").alias("Median_HH_Income"), "_ord")
 
 
-def _disability_by_poverty(df: DataFrame) -> DataFrame:
-    return df.select(_short().alias("Geography"), "Year", segment(_label(), 5).alias("Poverty_Status"),
+def _disability_by_poverty(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys, _short().alias("Geography"), "Year", segment(_label(), 5).alias("Poverty_Status"),
                      F.initcap(remove_first(segment(_label(), 2), "With a ")).alias("Disability_Status"),
                      F.col("estimate").alias("Percent"), "_ord")
 
 
-def _housing_by_type(df: DataFrame) -> DataFrame:
-    return df.select(_display().alias("Geography"), "Year", type_of_label().alias("Type"),
+def _housing_by_type(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys, _display().alias("Geography"), "Year", type_of_label().alias("Type"),
                      F.col("estimate").alias("Percent"), "_ord")
 
 
-def _single_value(column: str) -> Callable[[DataFrame], DataFrame]:
-    def derive(df: DataFrame) -> DataFrame:
-        return df.select(_display().alias("Geography"), "Year", F.col("estimate").alias(column), "_ord")
+def _single_value(column: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    def derive(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return df.select(*keys, _display().alias("Geography"), "Year", F.col("estimate").alias(column), "_ord")
     return derive
 
 
-def _tract_value(column: str) -> Callable[[DataFrame], DataFrame]:
-    def derive(df: DataFrame) -> DataFrame:
+def _tract_value(column: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    def derive(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.select("GEOID", tract_name(F.col("NAME")).alias("Tract"), "Year",
                          F.col("estimate").alias(column), "_ord")
     return derive
 
 
-def _owner_value_distribution(df: DataFrame) -> DataFrame:
+def _owner_value_distribution(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     pct = _label().contains("Percent")
-    grouped = df.groupBy(_display().alias("Geography"), F.col("Year").alias("Years"),
+    grouped = df.groupBy(*keys, _display().alias("Geography"), F.col("Year").alias("Years"),
                          value_band_text().alias("_band")).agg(
         sum_where(pct, "estimate").alias("Distribution"), sum_where(~pct, "estimate").alias("Estimated_units"),
         F.min("_ord").alias("_ord"))
-    return grouped.select("Geography", "Years", to_category("_band", schemas.VALUE_BANDS).alias("Value"),
+    return grouped.select(*keys, "Geography", "Years", to_category("_band", schemas.VALUE_BANDS).alias("Value"),
                           "Distribution", "Estimated_units", "_ord")
 
 
-def _cost_burden_by_income(df: DataFrame) -> DataFrame:
+def _cost_burden_by_income(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     bracket = to_category(burden_bracket_text(), schemas.BURDEN_BANDS)
-    return df.select(_short().alias("Geography"), "Year", bracket.alias("Income_Bracket"),
+    return df.select(*keys, _short().alias("Geography"), "Year", bracket.alias("Income_Bracket"),
                      F.col("estimate").alias("Estimate"), "_ord")
 
 
-def _cost_burden_by_tenure(df: DataFrame) -> DataFrame:
-    grouped = df.groupBy(_short().alias("Geography"), "Year",
+def _cost_burden_by_tenure(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    grouped = df.groupBy(*keys, _short().alias("Geography"), "Year",
                          cost_burden_group(F.col("variable")).alias("Population"))
     return grouped.agg(sum_strict("estimate").alias("Percentage"), F.min("_ord").alias("_ord")).where(
         F.col("Population").isNotNull())
 
 
-def _units_by_label_piece(column: str, prefix: str) -> Callable[[DataFrame], DataFrame]:
-    def derive(df: DataFrame) -> DataFrame:
-        return df.select(_short().alias("Geography"), "Year", remove_first(segment(_label(), 4), prefix).alias(column),
+def _units_by_label_piece(column: str, prefix: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    def derive(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return df.select(*keys, _short().alias("Geography"), "Year", remove_first(segment(_label(), 4), prefix).alias(column),
                          F.col("estimate").alias("Units"), "_ord")
     return derive
 
@@ -299,12 +302,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def derive_indicator(name: str, facts: DataFrame, labels: DataFrame, states: DataFrame,
                      prefixes: Sequence[str] | None = None, vintages: Sequence[int] | None = None,
-                     keep_order: bool = False) -> DataFrame:
-    """One indicator table from the landed tables; ``keep_order`` keeps the ``_ord`` column."""
+                     keep_order: bool = False, keep_geoid: bool = False) -> DataFrame:
+    """One indicator table from the landed tables.
+
+    ``keep_order`` keeps the ``_ord`` column. ``keep_geoid`` puts GEOID first and keeps its groups apart.
+    """
     spec = INDICATORS[name]
     scan = labelled_scan(facts, labels, states, spec.scope(), vintages, spec.rule())
-    rows = spec.rows(scan, prefixes)
-    return rows if keep_order else rows.select(*spec.columns)
+    rows = spec.rows(scan, prefixes, keep_geoid)
+    return rows if keep_order else rows.drop("_ord")
 
 
 # Reference SQL (DuckDB dialect) for each indicator over the landed tables.

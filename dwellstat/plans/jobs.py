@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from dwellstat import schemas
 from dwellstat.operators import dedup
 from dwellstat.plans import indicators as ind
-from dwellstat.plans import quality, refresh, summaries
+from dwellstat.plans import changes, quality, refresh, summaries
 from dwellstat.plans.merge import MERGE_RULES, merge_indicator, stack_with_history
 from dwellstat.session import scratch_path
 from dwellstat.sinks.publish import export_csv, publish_table, read_published
@@ -302,6 +302,34 @@ def refresh_new_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
                                           scratch_path(spark, "published"), _seeds(t))
 
 
+def refresh_from_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From landed responses to published tables: ingest into a facts store, quarantine bad ones, then refresh from the store."""
+    t, store = _tables(spark, base_dir), scratch_path(spark, "facts-store")
+    extracts.ingest_extracts(spark, t.raw_extracts(), store)
+    facts = extracts.ingested_as_facts(extracts.read_ingested_facts(spark, store))
+    report = refresh.refresh_indicators(spark, facts, t.labels(), t.states(), scratch_path(spark, "published"), _seeds(t))
+    if report.failures:
+        raise RuntimeError(f"indicators failed: {report.failures}")
+    return report.summary
+
+
+# Long-form views and changes.
+def indicators_by_geoid(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return changes.indicators_by_geoid(t.facts(), t.labels(), t.states())
+
+
+def review_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the next publish would add to or revise in the exported histories; writes nothing."""
+    t = _tables(spark, base_dir)
+    new = {name: ind.derive_indicator(name, t.facts(), t.labels(), t.states()) for name in HISTORY_TABLES}
+    return changes.review_changes(new, {name: hist.scan_history(spark, t.history_path(name), _schema(name)) for name in new})
+
+
+def significant_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.significant_changes(_tables(spark, base_dir).facts())
+
+
 def indicator_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.indicator_completeness(t.facts(), t.labels())
