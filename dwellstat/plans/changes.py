@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from dwellstat import schemas
 from dwellstat.plans.indicators import COST_BURDEN_BY_TENURE_SQL, INCOME_BY_TENURE_SQL, INDICATORS, MEDIAN_HOME_VALUE_SQL
 from dwellstat.plans.indicators import MEDIAN_HOME_VALUE_TRACT_SQL, OWNER_VALUE_DISTRIBUTION_SQL, any_of, labelled_scan
+from dwellstat.plans.refresh import shared_scan
 from dwellstat.sources.facts import CURRENT_FACTS_CTE, current_facts
 
 GEOGRAPHY_COLUMNS, PERIOD_COLUMNS = ("Geography", "Tract"), ("Year", "Years")
@@ -43,9 +44,13 @@ def _per_measure(measures: list[str]) -> Column:
 
 
 def indicators_by_geoid(facts: DataFrame, labels: DataFrame, states: DataFrame) -> DataFrame:
-    """Every number of every indicator as one row; sums never mix two geography codes."""
+    """Every number of every indicator as one row; sums never mix two geography codes.
+
+    The facts are read and reduced once; what the indicators use of them is checkpointed for all fourteen.
+    """
     specs = INDICATORS.values()
-    scan = labelled_scan(facts, labels, states, any_of(s.scope() for s in specs), rule=any_of(s.rule() for s in specs))
+    scan = shared_scan(labelled_scan(facts, labels, states, any_of(s.scope() for s in specs), rule=any_of(s.rule() for s in specs)),
+                       dry_run=False)
     parts = []
     for spec in specs:
         texts, measures = _texts_and_measures(spec.name)

@@ -63,7 +63,7 @@ def indicator_history(spark: SparkSession, name: str, publish_root: str | None,
     return scan_history(spark, seed, schema)
 
 
-def _shared_scan(scan: DataFrame, dry_run: bool) -> DataFrame:
+def shared_scan(scan: DataFrame, dry_run: bool) -> DataFrame:
     """Materialise the scan once for all indicators.
 
     A publishing run checkpoints it to the shared checkpoint folder (lineage cut,
@@ -123,7 +123,7 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         labelled = labelled.where(F.col("state_fips") == state_fips)
     if county_fips:
         labelled = labelled.where((F.col("geo_level") == "place") | (F.col("county_fips") == county_fips))
-    scan = _shared_scan(labelled, dry_run)
+    scan = shared_scan(labelled, dry_run)
     report = RefreshReport(summary=None)
 
     def refresh_one(name: str):
