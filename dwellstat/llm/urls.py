@@ -6,12 +6,14 @@ character is predicted from the longest context, smoothed with all shorter ones.
 The difference of the two log-likelihoods per character rejects an address above
 a threshold, which is calibrated so that few accepted ones fall.
 
-Counts live in tables of fixed size by hash, so the models stay small however
-many addresses there are.
+Contexts are counted exactly. Addresses are judged in blocks, and each block gets
+only the counts of the contexts that occur in it, so no machine ever holds a whole
+model, however many addresses there are.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellstat.llm.text import utf8
+from dwellstat.llm.text import stored, utf8
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SLOTS = 1 << 18
 ORDERS = 6
+#: Rows that are judged together, and characters that are looked up at once.
+BLOCK_ROWS, CHUNK_CHARS = 1 << 12, 1 << 17
 #: Weight of the shorter context against the counts of the longer one.
 SMOOTHING = 2.0
 
@@ -77,71 +80,91 @@ def judged_urls(pages: DataFrame, rules: list[Rule], rejected_terms: list[str],
     for term in rejected_terms:
         suspicious = suspicious | F.col("host").contains(term)
     address = F.translate(F.concat("host", "path"), "0123456789", "0" * 10)
-    examples = ruled.select(
-        "*", address.alias("address"), (suspicious | F.coalesce(F.col("decided.verdict") == "block", F.lit(False))).alias("rejected"))
-    models = pages.sparkSession.sparkContext.broadcast(_models(examples))
+    rejected = suspicious | F.coalesce(F.col("decided.verdict") == "block", F.lit(False))
+    examples = stored(ruled.select(
+        F.floor(F.monotonically_increasing_id() / BLOCK_ROWS).alias("block"), "page_id", "host", "path", F.col("decided.rule").alias("rule"),
+        F.col("decided.verdict").alias("decided"), rejected.alias("rejected"), address.alias("address")), "addresses")
+    seen = stored(examples.select("block", "rejected", "address").mapInArrow(_count, "block long, context long, rejected boolean, seen long"), "contexts")
+    counts = seen.groupBy("context").agg(*(F.sum(F.when(F.col("rejected") == kind, F.col("seen")).otherwise(0)).alias(name)
+                                           for name, kind in (("in_accepted", False), ("in_rejected", True))))
+    known = seen.select("block", "context").join(counts, "context")
     page_type = pages.schema[id_column].dataType.simpleString()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = [log_ratio(address, models.value) for address in utf8(batch.column("address"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ratios, pa.float64())], names=[*batch.schema.names[:-1], "ratio"])
-
-    compared = examples.select("page_id", "host", "path", F.col("decided.rule").alias("rule"), F.col("decided.verdict").alias("decided"), "rejected", "address").mapInArrow(
-        compare, f"page_id {page_type}, host string, path string, rule string, decided string, rejected boolean, ratio double")
+    compared = stored(examples.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _compare, f"page_id {page_type}, host string, path string, rule string, decided string, rejected boolean, ratio double"), "ratios")
     limit = compared.where("not rejected").agg(F.percentile_approx("ratio", 1 - accepted_loss, 10_000)).first()[0]
     by_model = F.when(F.col("ratio") > max(limit or 0.0, 0.0), "block").otherwise("allow")
     return compared.select("page_id", "host", "path", "rule", F.coalesce("decided", by_model).alias("verdict"), "ratio")
 
 
-def _contexts(address: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of each character's contexts of 0 to ORDERS - 1 characters, without and with the character itself."""
-    text = np.frombuffer(b"\x02" * ORDERS + address + b"\x03", np.uint8).astype(np.uint64)
-    count = len(text) - ORDERS
-    here, before = np.empty((ORDERS, count), np.uint64), np.zeros(count, np.uint64)
-    current = text[ORDERS:]
-    with_current = np.empty_like(here)
+def _contexts(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each character's contexts of 0 to ORDERS - 1 characters, without and with the character itself.
+
+    A context is a number that holds its characters and its length, so different
+    ones never share a count. Each address ends with a character of its own.
+    """
+    text = np.frombuffer(b"".join(b"\x02" * ORDERS + address + b"\x03" for address in addresses), np.uint8).astype(np.int64)
+    ends = np.cumsum([len(address) + 1 + ORDERS for address in addresses])
+    starts = np.concatenate(([0], ends[:-1]))
+    inside = np.ones(len(text), bool)
+    inside[(starts[:, None] + np.arange(ORDERS)).ravel()] = False
+    here = np.flatnonzero(inside)
+    without, with_current, before = np.empty((ORDERS, len(here)), np.int64), np.empty((ORDERS, len(here)), np.int64), np.zeros(len(here), np.int64)
     for order in range(ORDERS):
         if order:
-            before = (before + text[ORDERS - order:ORDERS - order + count] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        here[order] = _mixed(before + np.uint64(order))
-        with_current[order] = _mixed((before + np.uint64(order)) * np.uint64(0xC2B2AE3D27D4EB4F) + current + np.uint64(1))
-    return here.astype(np.int64), with_current.astype(np.int64)
+            before |= text[here - order] << (8 * order)
+        without[order] = before | (2 * order << 48)
+        with_current[order] = before | text[here] | (2 * order + 1 << 48)
+    return without, with_current
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (values ^ (values >> np.uint64(32))) % np.uint64(SLOTS)
+def _chunks(addresses: list[bytes]) -> Iterator[list[bytes]]:
+    """The addresses in order, in lists of about CHUNK_CHARS characters."""
+    chunk, size = [], 0
+    for address in addresses:
+        chunk.append(address)
+        size += len(address) + 1
+        if size >= CHUNK_CHARS:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2, SLOTS))
+    """How often each context occurs in the accepted and rejected examples of a block; a context may get several rows."""
     for batch in batches:
-        for address, rejected in zip(utf8(batch.column("address")), batch.column("rejected").to_pylist(), strict=True):
-            for table, slots in enumerate(_contexts(address)):
-                np.add.at(counts[int(rejected), table], slots.ravel(), 1)
-    model, table, slot = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array((model * 2 + table) * SLOTS + slot), pa.array(counts[model, table, slot])], names=["slot", "seen"])
-
-
-def _models(examples: DataFrame) -> np.ndarray:
-    """Counts by model (accepted, rejected), table (context, context and character) and slot."""
-    counts = np.zeros(4 * SLOTS)
-    summed = examples.select("address", "rejected").mapInArrow(_count, "slot long, seen double").groupBy("slot").agg(F.sum("seen").alias("seen")).toArrow()
-    counts[summed.column("slot").to_numpy()] = summed.column("seen").to_numpy()
-    return counts.reshape(2, 2, SLOTS)
-
-
-def log_ratio(address: bytes, models: np.ndarray) -> float:
-    """Log-likelihood per character under the model of rejected addresses less that of accepted ones."""
-    if not address:
-        return 0.0
-    context, with_current = _contexts(address)
+        groups = defaultdict(list)
+        for block, rejected, address in zip(batch.column("block").to_pylist(), batch.column("rejected").to_pylist(), utf8(batch.column("address")), strict=True):
+            groups[block, rejected].append(address)
+        for (block, rejected), addresses in groups.items():
+            for chunk in _chunks(addresses):
+                contexts, seen = np.unique(np.concatenate(_contexts(chunk)), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(seen), block)), pa.array(contexts), pa.array(np.full(len(seen), rejected)), pa.array(seen)],
+                    names=["block", "context", "rejected", "seen"])
+
+
+def _compare(examples: pa.Table, known: pa.Table) -> pa.Table:
+    """The examples of a block with their ratios; ``known`` has the counts of all contexts in them."""
+    contexts, first = np.unique(known.column("context").to_numpy(), return_index=True)
+    models = [known.column(name).to_numpy()[first] for name in ("in_accepted", "in_rejected")]
+    ratios = [log_ratios(chunk, contexts, models) for chunk in _chunks(utf8(examples.column("address")))]
+    kept = examples.select(["page_id", "host", "path", "rule", "decided", "rejected"])
+    return kept.append_column("ratio", pa.array(np.concatenate(ratios), pa.float64()))
+
+
+def log_ratios(addresses: list[bytes], contexts: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+    """Log-likelihood per character under the model of rejected addresses less that of accepted ones.
+
+    ``contexts`` is sorted and has every context of the addresses; ``models`` are
+    their counts in accepted and in rejected examples.
+    """
+    without, with_current = (np.searchsorted(contexts, keys) for keys in _contexts(addresses))
+    lengths = np.array([len(address) + 1 for address in addresses])
     found = []
-    for before, after in models:
-        likely = np.full(context.shape[1], 1 / 256)
+    for counts in models:
+        likely = np.full(without.shape[1], 1 / 256)
         for order in range(ORDERS):
-            likely = (after[with_current[order]] + SMOOTHING * likely) / (before[context[order]] + SMOOTHING)
-        found.append(np.log(np.clip(likely, 1e-12, 1)).mean())
-    return float(found[1] - found[0])
+            likely = (counts[with_current[order]] + SMOOTHING * likely) / (counts[without[order]] + SMOOTHING)
+        found.append(np.add.reduceat(np.log(np.clip(likely, 1e-12, 1)), np.cumsum(lengths) - lengths) / lengths)
+    return np.where(lengths > 1, found[1] - found[0], 0.0)

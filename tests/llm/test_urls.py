@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from dwellstat.llm.urls import Rule, judged_urls
 
 RULES = [Rule("net", "/", "block"), Rule("shop.net", "/en/", "allow"), Rule("org", "/fr/", "allow")]
@@ -29,3 +31,17 @@ def test_models_find_rejects_without_a_listed_term(spark):
     verdict = {r.page_id: r.verdict for r in judged_urls(pages, [], ["casino"], accepted_loss=0.03).collect()}
     assert sum(verdict[i] == "block" for i in range(400)) <= 12
     assert all(verdict[i] == "block" for i in range(400, 500))
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_rejects_are_found_among_many_varied_addresses(spark, count):
+    """Made-up addresses with word slugs and short ids; every twentieth host holds the listed term."""
+    chance = random.Random(count)
+    word = lambda least, most: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(least, most)))
+    words = [word(3, 9) for _ in range(5_000)]
+    urls = [f"http://{chance.choice(words)}{'' if i % 20 else 'bets'}{chance.choice(words)}.com/{'-'.join(chance.choices(words, k=4))}/{word(6, 6)}" for i in range(count)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r.page_id for r in judged_urls(pages, [], ["bets"]).where("verdict = 'block'").collect()}
+    junk = {*range(0, count, 20)}
+    assert len(blocked & junk) >= 0.98 * len(junk)
+    assert len(blocked - junk) <= 0.02 * count
