@@ -23,8 +23,19 @@ NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{FEMALE}|{MALE}|Dr|Prof)\.? \p{{Lu}}\p{{L}}+(?
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
-PHONE = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}(?![0-9A-Za-z])"
+GAP = r"[ \xa0./\u2011-]"
+#: The next digit of a phone number, after a blank, sign or bracket or none; another entity after a blank is not part of it.
+DIGIT = rf"(?:[0-9]|(?:{GAP}?\(|\){GAP}?|{GAP})(?!{ADDRESS}|{CARD})[0-9])"
+ALONE, ENDED = r"(?<![\p{L}\p{N}+]|[0-9][.,/-])", r"(?![\p{L}\p{N}]|[.-][0-9])"
+#: Ten digits as in North America, where 1 is the country code and may be missing.
+TEN_DIGITS = rf"(?:\([0-9]{{3}}\){GAP}?|[0-9]{{3}}{GAP})[0-9]{{3}}{GAP}[0-9]{{4}}{ENDED}"
+#: A leading 0 for calls within a country, in at least two groups, and not a date.
+WITH_ZERO = rf"(?![0-9]{{2}}[./-][0-9]{{2}}[./-][0-9]{{4}})(?=\(?[0-9]{{2,6}}(?:\)|{GAP}))\(?0[1-9]{DIGIT}{{7,10}}{ENDED}"
+PHONE = (rf"(?:\+1{GAP}?\(?[0-9]{{3}}\)?{GAP}?[0-9]{{3}}{GAP}?[0-9]{{4}}(?![0-9])|\+\(?[0-9]{DIGIT}{{7,14}}(?![0-9])"
+         rf"|{ALONE}(?:(?:1{GAP})?{TEN_DIGITS}|{WITH_ZERO}))")
+#: Country codes have one to three digits; the first ones tell how many.
+COUNTRY_CODE = "^(?:[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 ENTITY = "|".join((EMAIL, PHONE, CARD, SECRET, ADDRESS, NAME))
 
@@ -39,8 +50,10 @@ ENDINGS = {"latin": {"female": "a", "male": "o", "name": "n"}, "cyrillic": {"fem
 def with_surrogates(documents: DataFrame, *, secret: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All rows as ``document`` with entities replaced in the text, and ``n_replaced``.
 
-    Covers e-mail addresses, phone numbers with a country code, 16-digit card
-    numbers, hexadecimal secrets, IPv4 addresses and names after a title.
+    Covers e-mail addresses, phone numbers, 16-digit card numbers, hexadecimal
+    secrets, IPv4 addresses and names after a title. Phone numbers are a plus sign
+    and 8 to 15 digits in any grouping, ten digits as in North America, or grouped
+    digits after a leading 0.
     ``secret`` is the key; another one gives other surrogates. Null and empty
     texts stay as they are. Repeated rows and rows without an id are treated
     like any other; an empty table gives an empty result.
@@ -74,15 +87,17 @@ def _parts(mention: Column) -> Column:
     words = F.split(mention, " ")
     given = F.when(mention.rlike(f"^(?:{FEMALE})[. ]"), "female").when(mention.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("name")
     name = F.transform(words, lambda word, at: entity(F.when(at == 0, "title").when((at == 1) & (F.size(words) == 3), given).otherwise("name"), word))
-    kind = (F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone").when(mention.rlike(rf"^{ADDRESS}$"), "address")
+    kind = (F.when(mention.contains("@"), "email").when(mention.rlike(f"^{PHONE}$"), "phone").when(mention.rlike(rf"^{ADDRESS}$"), "address")
             .when(mention.rlike(rf"^{CARD}$"), "card").otherwise("secret"))
     return F.when(mention.rlike(f"^{NAME}$"), name).otherwise(F.array(entity(kind, mention)))
 
 
 def _identity(entity: Column) -> Column:
-    """What all spellings of an entity share: lower-case letters and digits."""
+    """What all spellings of an entity share: lower-case letters and digits, and the country code of North America."""
     value = F.lower(entity["value"])
-    return F.when(entity["kind"].isin("phone", "card"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value)
+    digits = F.regexp_replace(value, r"\(0\)|[^0-9]", "")
+    return (F.when((entity["kind"] == "phone") & value.rlike(f"^{TEN_DIGITS}$"), F.concat(F.lit("1"), digits))
+            .when(entity["kind"].isin("phone", "card"), digits).otherwise(value))
 
 
 def _distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -102,7 +117,7 @@ def _distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 def _surrogate(kind: Column, identity: Column, attempt: Column, secret: str) -> Column:
     digest = F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, attempt.cast("string")), 256)
     digits, letters = F.translate(digest, "abcdef", "172839"), F.translate(digest, HEX, "abcdefghkmnprstw")
-    kept = F.when(kind == "phone", F.least(F.length(identity) - 9, F.lit(3))).when(kind == "card", 1).otherwise(0)
+    kept = F.when(kind == "phone", F.length(F.regexp_extract(identity, COUNTRY_CODE, 0))).when(kind == "card", 1).otherwise(0)
     domain = F.length(F.regexp_extract(identity, r"\.[^.]*$", 0))
 
     def other(char: Column, at: Column) -> Column:
@@ -124,13 +139,16 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, secret: str) ->
 
 
 def _poured(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate in the spelling of this mention: its punctuation and case."""
+    """The surrogate in the spelling of this mention: its punctuation and case, without a country code if it has none."""
     def step(state: Column, char: Column) -> Column:
         is_digit = char.between("0", "9")
         return F.struct((state["at"] + is_digit.cast("int")).alias("at"),
                         F.concat(state["out"], F.when(is_digit, F.substr(surrogate, state["at"], F.lit(1))).otherwise(char)).alias("out"))
 
-    numbers = F.aggregate(F.split(value, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("out")), step)["out"]
+    first = F.length(surrogate) - F.length(F.regexp_replace(value, r"\(0\)|[^0-9]", "")) + 1
+    marked = F.regexp_replace(value, r"\(0\)", "(o)")  # a 0 that is only dialled within the country stays
+    poured = F.aggregate(F.split(marked, ""), F.struct(first.alias("at"), F.lit("").alias("out")), step)["out"]
+    numbers = F.regexp_replace(poured, r"\(o\)", "(0)")
     cased = F.array_join(F.zip_with(F.split(value, ""), F.split(surrogate, ""), lambda old, new: F.when(old.between("A", "Z"), F.upper(new)).otherwise(new)), "")
     named = F.when((value == F.upper(value)) & (F.length(value) > 1), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return F.when(kind.isin("phone", "card"), numbers).when(kind.isin("female", "male", "name"), named).when(kind == "address", surrogate).otherwise(cased)

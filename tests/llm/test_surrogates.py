@@ -36,6 +36,21 @@ def test_formats_coreference_and_distinctness(spark):
     assert replaced(spark, "other")[0] != new[0] == replaced(spark)[0]
 
 
+def test_phone_numbers_in_many_forms(spark):
+    numbers = ["+44 20 7946 0958", "+33 1 23 45 67 89", "+49 170 12345678", "+1.555.123.4567", "(555) 123-4567", "555-123-4567", "+44 (0)20 7946-0958",
+               "01 23 45 67 89", "(020) 7946 0958", "0170/12345678", "+15551234567"]
+    others = ["on 01.02.2020 10:30", "1234-555-123-4567", "0.123456789", "pages 100-200", "+12 of 2020"]
+    new = replaced(spark, texts=[f"Call {n}, now" for n in numbers] + others + ["+49 170 12345678 10.20.30.40"])
+    found = [new[i][0].removeprefix("Call ").removesuffix(", now") for i in range(len(numbers))]
+    for old, made in zip(numbers, found, strict=True):
+        assert made != old and re.sub(r"\d", "0", made) == re.sub(r"\d", "0", old)
+    digits = [re.sub(r"\(0\)|\D", "", made) for made in found]
+    assert [d[:2] for d in digits[:3]] == ["44", "33", "49"] and "(0)" in found[6]
+    assert digits[0] == digits[6] and digits[3] == digits[10] == "1" + digits[4] == "1" + digits[5]
+    assert [new[len(numbers) + i] for i in range(len(others))] == [(text, 0) for text in others]
+    assert new[len(numbers) + len(others)][1] == 2
+
+
 def test_many_addresses_stay_distinct(spark):
     """With 2,000 short local parts, first guesses collide; the check must part them."""
     texts = [f"a{i % 10}@b.c{i // 10}.de" for i in range(100)] + [f"x{i}@y.de" for i in range(900)]
