@@ -4,7 +4,8 @@ Detected entities are replaced by surrogates that a secret key derives from them
 the same entity gets the same surrogate in every text and spelling, and
 different ones stay different. A surrogate keeps the type and format of what it
 replaces: length, punctuation and case, a country code, valid address numbers,
-and for names the script and the gender that the title tells.
+and for names the script and the gender that a title tells. A name has one gender
+in a document; where no title tells it, that of other documents counts.
 
 All work is done with DataFrame functions. Entities are few compared with the
 text; only they are checked against each other.
@@ -51,7 +52,8 @@ def with_surrogates(documents: DataFrame, *, secret: str, id_column: str = "doc_
     """All rows as ``document`` with entities replaced in the text, and ``n_replaced``.
 
     Covers e-mail addresses, phone numbers, 16-digit card numbers, hexadecimal
-    secrets, IPv4 addresses and names after a title. Phone numbers are a plus sign
+    secrets, IPv4 addresses, names after a title, and all other mentions of these
+    names in the same document if they start with a capital letter. Phone numbers are a plus sign
     and 8 to 15 digits in any grouping, ten digits as in North America, or grouped
     digits after a leading 0.
     ``secret`` is the key; another one gives other surrogates. Null and empty
@@ -59,26 +61,53 @@ def with_surrogates(documents: DataFrame, *, secret: str, id_column: str = "doc_
     like any other; an empty table gives an empty result.
     """
     text, key = F.col(text_column), row_key(F.col(id_column), F.col(text_column))
+    found = documents.select(key.alias("key"), text.alias("text"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found")).where(F.size("found") > 0)
+    named = found.select("*", _names(F.col("found")).alias("names"))
+    everywhere = F.when(F.size("names") > 0, F.regexp_extract_all("text", _pattern(F.col("names")), F.lit(0))).otherwise(F.col("found"))
     mentions = stored(
-        documents.select(key.alias("key"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found")).where(F.size("found") > 0)
-        .dropDuplicates(["key"]).select("key", F.posexplode("found").alias("place", "mention"))
-        .select("key", "place", _parts(F.col("mention")).alias("parts"))
-        .select("key", "place", F.posexplode("parts").alias("part", "entity"))
-        .select("key", "place", "part", "entity.kind", "entity.value", _identity(F.col("entity")).alias("identity")), "mentions")
+        named.select("key", "names", everywhere.alias("found"))
+        .dropDuplicates(["key"]).select("key", "names", F.posexplode("found").alias("place", "mention"))
+        .select("key", "place", F.when(F.col("place") == 0, F.col("names")).alias("names"), _parts(F.col("mention")).alias("parts"))
+        .select("key", "place", "names", F.posexplode("parts").alias("part", "entity"))
+        .select("key", "place", "part", "names", "entity.kind", "entity.value", _identity(F.col("entity")).alias("identity"))
+        .withColumn("kind", _one_gender()), "mentions")
+    elsewhere = mentions.where(F.col("kind").isin("female", "male")).groupBy("identity").agg(F.min("kind").alias("gender"))
+    mentions = mentions.join(elsewhere, "identity", "left").withColumn(
+        "kind", F.when(F.col("kind") == "name", F.coalesce("gender", "kind")).otherwise(F.col("kind")))
     surrogates = _distinct_surrogates(mentions.where("kind != 'title'").groupBy("kind", "identity").agg(F.lit(0).alias("attempt")), secret)
     written = mentions.join(surrogates, ["kind", "identity"], "left").groupBy("key", "place").agg(
-        F.array_sort(F.collect_list(F.struct("part", F.coalesce(_poured(F.col("kind"), F.col("value"), F.col("surrogate")), F.col("value")).alias("value")))).alias("parts")
-    ).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", F.array_join("parts.value", " ").alias("value")))).alias("new"))
+        F.array_sort(F.collect_list(F.struct("part", F.coalesce(_poured(F.col("kind"), F.col("value"), F.col("surrogate")), F.col("value")).alias("value")))).alias("parts"),
+        F.max("names").alias("names")
+    ).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", F.array_join("parts.value", " ").alias("value")))).alias("new"), F.max("names").alias("names"))
 
     d = documents.select(F.struct("*").alias("document"), text.alias("text"), key.alias("key"))
     joined = d.join(written, "key", "left")
-    between = F.split("text", ENTITY, -1)
+    between = F.split("text", _pattern(F.col("names")), -1)
     rewritten = F.array_join(F.zip_with(between, F.col("new.value"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return joined.select(
         F.col("document").withField(f"`{text_column}`", F.when(F.col("new").isNotNull(), rewritten).otherwise(F.col("text"))).alias("document"),
         F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"))
 
 
+def _names(found: Column) -> Column:
+    """The words of all names that follow a title."""
+    titled = F.filter(found, lambda mention: mention.rlike(f"^{NAME}$"))
+    return F.array_distinct(F.flatten(F.transform(titled, lambda mention: F.slice(F.split(mention, " "), 2, 2))))
+
+
+def _pattern(names: Column) -> Column:
+    """Finds entities, and the names also without a title."""
+    untitled = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?iu:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, untitled).otherwise(F.lit(ENTITY))
+
+
+def _one_gender() -> Column:
+    """``kind``, for names with the gender that the first telling title in the document gives."""
+    kind = F.col("kind")
+    told = F.min(F.when(kind.isin("female", "male"), F.struct("place", "kind"))).over(Window.partitionBy("key", "identity"))
+    return F.when(kind.isin("female", "male", "name"), F.coalesce(told["kind"], kind)).otherwise(kind)
+
+
 def _parts(mention: Column) -> Column:
     """A name in title, given name and family name; anything else in one piece."""
     def entity(kind: Column | str, value: Column) -> Column:
@@ -88,7 +117,7 @@ def _parts(mention: Column) -> Column:
     given = F.when(mention.rlike(f"^(?:{FEMALE})[. ]"), "female").when(mention.rlike(f"^(?:{MALE})[. ]"), "male").otherwise("name")
     name = F.transform(words, lambda word, at: entity(F.when(at == 0, "title").when((at == 1) & (F.size(words) == 3), given).otherwise("name"), word))
     kind = (F.when(mention.contains("@"), "email").when(mention.rlike(f"^{PHONE}$"), "phone").when(mention.rlike(rf"^{ADDRESS}$"), "address")
-            .when(mention.rlike(rf"^{CARD}$"), "card").otherwise("secret"))
+            .when(mention.rlike(rf"^{CARD}$"), "card").when(mention.rlike(rf"^{SECRET}$"), "secret").otherwise("name"))
     return F.when(mention.rlike(f"^{NAME}$"), name).otherwise(F.array(entity(kind, mention)))
 
 

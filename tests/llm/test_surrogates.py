@@ -51,6 +51,16 @@ def test_phone_numbers_in_many_forms(spark):
     assert new[len(numbers) + len(others)][1] == 2
 
 
+def test_names_without_a_title_and_with_several(spark):
+    new = replaced(spark, texts=["Weber rang. Dr Anna Weber came. Weber said WEBER and Anna's, not Webern.", "Dr John Smith is Mr John Smith. John left.",
+                                 "Prof John Weber", "Weber met nobody"])
+    first, given, family, again, loud, hers = re.fullmatch(r"(\w+) rang\. Dr (\w+) (\w+) came\. (\w+) said (\w+) and (\w+)'s, not Webern\.", new[0][0]).groups()
+    assert first == family == again == loud.capitalize() != "Weber" and loud.isupper() and given == hers != "Anna"
+    john, smith, same, too, alone = re.fullmatch(r"Dr (\w+o) (\w+) is Mr (\w+) (\w+)\. (\w+) left\.", new[1][0]).groups()
+    assert john == same == alone != "John" and smith == too != "Smith"
+    assert new[2][0] == f"Prof {john} {family}" and new[3] == ("Weber met nobody", 0)
+
+
 def test_many_addresses_stay_distinct(spark):
     """With 2,000 short local parts, first guesses collide; the check must part them."""
     texts = [f"a{i % 10}@b.c{i // 10}.de" for i in range(100)] + [f"x{i}@y.de" for i in range(900)]
