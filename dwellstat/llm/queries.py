@@ -10,6 +10,7 @@ from dwellstat.llm.contamination import contaminated_spans
 from dwellstat.llm.exact_copies import exact_copies
 from dwellstat.llm.lattice import lattice_scores
 from dwellstat.llm.near_copies import near_copies
+from dwellstat.llm.near_vectors import near_vectors
 from dwellstat.llm.quality import quality_scores
 from dwellstat.llm.repeated_lines import without_repeated_lines
 from dwellstat.llm.surrogates import with_surrogates
@@ -87,3 +88,8 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with made-up stand-ins for the personal data in it."""
     replaced = with_surrogates(_table(spark, folder, "documents"), secret="corpus-release")
     return replaced.select("document.doc_id", "n_replaced", "document.text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, named after the smallest id."""
+    return near_vectors(_table(spark, folder, "embeddings"), min_cosine=0.9)
