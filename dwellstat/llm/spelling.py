@@ -15,6 +15,7 @@ within its reach, which are few. A task continues the tree below its box.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from dwellstat.llm.text import cut, stored
 
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Latin letters, with accents or without.
-LETTERS = "[A-Za-zÀ-ÿ]+"
+SMALL = "abcdefghijklmnopqrstuvwxyz"
+#: All Latin-1 bytes but letters, with accents or without, become blanks.
+BLANKED = bytes(at if chr(at).isascii() and chr(at).isalpha() or at >= 0xC0 else 32 for at in range(256))
+#: Distinct words that a task counts before it passes them on.
+MAX_COUNTED = 500_000
 #: Words of the sample that places the upper boxes. It sets the speed alone, not the result.
 SAMPLE = 100_000
 BOX_WORDS = 20_000
@@ -36,12 +39,13 @@ OTHERS, HIGHEST = 6, 3
 AXES = len(SMALL) + OTHERS
 
 
-def spelling_variants(documents: DataFrame, *, text_column: str = "text", pattern: str = LETTERS, min_chars: int = 5,
-                      min_count: int = 3, min_ratio: float = 2, box_words: int = BOX_WORDS) -> DataFrame:
+def spelling_variants(documents: DataFrame, *, text_column: str = "text", min_chars: int = 5, min_count: int = 3,
+                      min_ratio: float = 2, box_words: int = BOX_WORDS) -> DataFrame:
     """One row per word: ``word, form, root, n, n_near, form_n``.
 
-    Words are the longest matches of ``pattern`` with A-Z in lower case, of at
-    least ``min_chars`` characters and found ``n`` times, at least ``min_count``.
+    Words are unbroken runs of A-Z, a-z and U+00C0 to U+00FF with A-Z in lower
+    case, of at least ``min_chars`` characters and found ``n`` times, at least
+    ``min_count``.
     Words are near if one inserted, deleted or replaced character turns one into
     the other; ``n_near`` counts them. ``form`` is the most frequent near word,
     the first in character order among equals, if it is found at least
@@ -53,9 +57,12 @@ def spelling_variants(documents: DataFrame, *, text_column: str = "text", patter
     """
     if min_ratio <= 1:
         raise ValueError("forms must be more frequent than their variants, or they could go in circles")
-    words = documents.select(F.explode(F.regexp_extract_all(text_column, F.lit(pattern), F.lit(0))).alias("word"))
-    words = words.where(F.length("word") >= min_chars).groupBy(F.translate("word", CAPITALS, SMALL).alias("word")).agg(F.count("*").alias("n"))
-    words = stored(words.where(F.col("n") >= min_count), "words")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _counted(batches, min_chars)
+
+    counted = documents.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
+    words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "words")
     near = near_words(words, box_words).groupBy("word").agg(
         F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("best_n")).alias("rareness"), F.col("best"))).alias("near"))
     named = F.col("near.rareness") <= -min_ratio * F.col("n")
@@ -66,6 +73,28 @@ def spelling_variants(documents: DataFrame, *, text_column: str = "text", patter
     return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def latin_words(text: str) -> list[bytes]:
+    """The runs of Latin letters in a text, as Latin-1 bytes."""
+    return text.encode("latin-1", "replace").translate(BLANKED).split()
+
+
+def _counted(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Words and how often they were found, each once or a few times a task."""
+    counts: Counter[bytes] = Counter()
+
+    def rows() -> pa.RecordBatch:
+        kept = {word.decode("latin-1"): n for word, n in counts.items() if len(word) >= min_chars}
+        counts.clear()
+        return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
+
+    for batch in batches:
+        for text in batch.column("text"):
+            counts.update(word.lower() for word in latin_words(text.as_py() or ""))
+            if len(counts) > MAX_COUNTED:
+                yield rows()
+    yield rows()
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The end of each chain of forms; every step doubles the distance looked ahead."""
     while True:
@@ -111,12 +140,12 @@ class LetterTree:
         self.leaves.append(members)
         return ~(len(self.leaves) - 1)
 
-    def reached(self, counts: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the words whose letter counts lie within ``distance`` of its box."""
-        everywhere = [(0, HIGHEST)] * AXES
-        waiting = [(self.root, np.arange(len(counts)), np.zeros(len(counts), np.int8), everywhere)]
+    def reached(self, counts: np.ndarray, gained: int, lost: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the words that get into its box by gaining and losing up to so many letters."""
+        nothing = np.zeros(len(counts), np.int8)
+        waiting = [(self.root, np.arange(len(counts)), nothing, nothing, [(0, HIGHEST)] * AXES)]
         while waiting:
-            at, asking, gone, box = waiting.pop()
+            at, asking, up, down, box = waiting.pop()
             if not len(asking):
                 continue
             if at < 0:
@@ -124,16 +153,12 @@ class LetterTree:
                 continue
             axis, most, left, right = self.splits[at]
             own, (low, high) = counts[asking, axis], box[axis]
-            before = gone - _outside(own, low, high)
-            for child, side in ((left, (low, most)), (right, (most + 1, high))):
-                now = before + _outside(own, *side)
-                near = now <= distance
-                waiting.append((child, asking[near], now[near], [*box[:axis], side, *box[axis + 1:]]))
-
-
-def _outside(counts: np.ndarray, low: int, high: int) -> np.ndarray:
-    """How far each count lies outside a range."""
-    return np.maximum(np.maximum(low - counts, counts - high), 0).astype(np.int8)
+            fewer = down + np.maximum(own - most, 0) - np.maximum(own - high, 0)
+            near = fewer <= lost
+            waiting.append((left, asking[near], up[near], fewer[near], [*box[:axis], (low, most), *box[axis + 1:]]))
+            more = up + np.maximum(most + 1 - own, 0) - np.maximum(low - own, 0)
+            near = more <= gained
+            waiting.append((right, asking[near], more[near], down[near], [*box[:axis], (most + 1, high), *box[axis + 1:]]))
 
 
 def _characters(words: list[str], size: int) -> np.ndarray:
@@ -179,13 +204,13 @@ def _deal(batch: pa.RecordBatch, trees: dict[int, tuple[LetterTree, np.ndarray]]
         places = np.array(places)
         counts = _letter_counts(_characters([words[at] for at in places], size))
         homes = np.zeros(len(places), int)
-        for box, lying in trees[size][0].reached(counts, 0):
+        for box, lying in trees[size][0].reached(counts, 0, 0):
             homes[lying] = box
-        for other, distance in ((size, 2), (size - 1, 1)):
+        for other, gained in ((size, 1), (size - 1, 0)):
             if other not in trees:
                 continue
             tree, parts = trees[other]
-            for box, asking in tree.reached(counts, distance):
+            for box, asking in tree.reached(counts, gained, 1):
                 home = (homes[asking] == box) & (other == size)
                 rows = batch.take(pa.array(places[asking]))
                 own_part = np.array([_part(words[at], parts[box]) for at in places[asking]]) if parts[box] > 1 else np.zeros(len(asking), int)
@@ -212,18 +237,18 @@ def _search_box(table: pa.Table) -> pa.Table:
         stored_words = _characters(words[inside].tolist(), size)
         tree = LetterTree(_letter_counts(stored_words), LEAF_WORDS)
         bits = _as_bits(_letter_counts(stored_words))
-        for asked, distance in ((size, 2), (size + 1, 1)):
+        for asked, gained in ((size, 1), (size + 1, 0)):
             asking = np.flatnonzero(lengths == asked)
             if not len(asking):
                 continue
             own = _characters(words[asking].tolist(), asked)
             counts = _letter_counts(own)
             own_bits = _as_bits(counts)
-            for leaf, some in tree.reached(counts, distance):
+            for leaf, some in tree.reached(counts, gained, 1):
                 members = tree.leaves[leaf]
                 for start in range(0, len(some), step := max(1, 2**20 // len(members))):
                     few = some[start:start + step]
-                    left, right = np.nonzero(_apart(own_bits[few], bits[members]) <= distance)
+                    right, left = np.divmod(np.flatnonzero(_apart(bits[:, members], own_bits[:, few]) <= 1 + gained), len(few))
                     left, right = few[left], members[right]
                     near = _one_edit(own, stored_words, left, right)
                     found = np.stack((asking[left[near]], inside[right[near]]))
@@ -244,12 +269,12 @@ def _as_bits(counts: np.ndarray) -> np.ndarray:
     """Counts as rows of ones, so that unequal bits measure the distance."""
     ones = (counts[:, :, None] > np.arange(HIGHEST)).reshape(len(counts), -1)
     packed = np.packbits(ones, axis=1)
-    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+    return np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64).T)
 
 
 def _apart(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Distances between letter counts, each of one side with each of the other."""
-    return sum(np.bitwise_count(some[:, None, at] ^ others[None, :, at]) for at in range(some.shape[1]))
+    return sum(np.bitwise_count(one[:, None] ^ other) for one, other in zip(some, others))
 
 
 def _one_edit(longer: np.ndarray, shorter: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
