@@ -6,7 +6,8 @@ encoding and ids back to bytes when decoding. A character may be split over
 several tokens, so decoding joins bytes first and only then reads characters.
 
 Texts repeat their words, so each task keeps the ids of pieces it has met, up to
-a fixed number.
+a fixed number. Model and pieces live no longer than the task, so that a worker
+which goes on to other work does not hold them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ import base64
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A blank before other white space or the end; a pre-token starts at every other blank.
 UNEVEN_BLANK = re.compile(r" (?:\s|\Z)")
-MAX_KNOWN_PIECES = 400_000
+MAX_KNOWN_PIECES = 200_000
 
 
 def _stand_ins() -> str:
@@ -128,12 +128,6 @@ class ByteBpe:
         return (char_of_byte[begins], char_of_byte[ends - 1] + 1) if ids else (ends, ends)
 
 
-@lru_cache(maxsize=2)
-def codec(model: str) -> ByteBpe:
-    """One encoder per model and Python process."""
-    return ByteBpe(model)
-
-
 def encode_texts(documents: DataFrame, ranks_path: str | None = None, *, id_column: str = "doc_id",
                  text_column: str = "text", offsets: bool = False) -> DataFrame:
     """One row per document: ``doc_id, ids`` and, if asked for, the character offsets ``starts`` and ``stops``.
@@ -146,7 +140,7 @@ def encode_texts(documents: DataFrame, ranks_path: str | None = None, *, id_colu
     doc_type = documents.schema[id_column].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(model.value)
+        bpe = ByteBpe(model.value)
         for batch in _small(batches):
             texts = [text.decode("utf-8", "replace") for text in utf8(batch.column("text"))]
             ids = [bpe.encode(text) for text in texts]
@@ -163,17 +157,17 @@ def encode_texts(documents: DataFrame, ranks_path: str | None = None, *, id_colu
 
 def decode_ids(encoded: DataFrame, ranks_path: str | None = None, *, ids_column: str = "ids") -> DataFrame:
     """The input rows with the bytes that their ids stand for, as ``decoded``; null ids give no bytes."""
-    model = encoded.sparkSession.sparkContext.broadcast(model_json(read_ranks(ranks_path or default_ranks_path())))
+    ranks = read_ranks(ranks_path or default_ranks_path())
+    tokens = encoded.sparkSession.sparkContext.broadcast(sorted(ranks, key=ranks.get))
     kept = [column for column in encoded.columns if column != "decoded"]
     source = encoded.select(*kept)
     schema = T.StructType([*source.schema.fields, T.StructField("decoded", T.BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(model.value)
         for batch in _small(batches):
             column = batch.column(ids_column)
             ids, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
-            texts = [bpe.decode(ids[start:end].tolist()) for start, end in zip(ends, ends[1:])]
+            texts = [b"".join([tokens.value[number] for number in ids[start:end].tolist()]) for start, end in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return source.mapInArrow(decode, schema)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellstat.llm.byte_bpe import PRE_TOKEN, ByteBpe, codec, default_ranks_path, model_json, read_ranks
+from dwellstat.llm.byte_bpe import PRE_TOKEN, ByteBpe, default_ranks_path, model_json, read_ranks
 from dwellstat.llm.text import utf8
 
 GROUP = 64
@@ -148,7 +148,7 @@ def counts_after_edits(documents: DataFrame, ranks_path: str | None = None, *, i
     doc_type = documents.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(model.value)
+        bpe = ByteBpe(model.value)
         for batch in batches:
             rows = []
             for text, edits in zip(utf8(batch.column("text")), batch.column("edits").to_pylist(), strict=True):
