@@ -19,7 +19,7 @@ from dwellstat.llm.text import stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts that the quality classifier takes for bad ones."""
+    """Drops texts that the quality classifier takes for bad ones; a null text is judged as an empty one."""
     scores = quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return scores.where("score >= 0.5").select("document.*")
 
@@ -32,20 +32,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the smallest id of each group of near copies, and rows without an id."""
-    kept = near_copies(docs).where("kept and doc_id is not null").select("doc_id")
-    return docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns).union(
-        docs.where("doc_id is null"))
+    """Keeps the smallest id of each group of near copies, and rows without an id.
+
+    Unlike texts that share an id are different documents, equal ones are one.
+    """
+    text_number = F.pmod(F.xxhash64("text"), F.lit(2**32)).cast("decimal(10,0)")
+    named = docs.where("doc_id is not null").withColumn("_row", (F.col("doc_id").cast("decimal(19,0)") * 2**32 + text_number).cast("decimal(38,0)"))
+    kept = near_copies(named, id_column="_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return named.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents of which a twentieth or more stands in benchmark passages."""
+    """Drops documents of which a twentieth or more stands in benchmark passages; a null or empty text has none and stays."""
     found = contaminated_spans(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), carry=docs.columns)
     return found.where(~is_contaminated()).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and the text read back from them."""
+    """Token ids of each document, and the text read back from them; a null text becomes an empty one."""
     return decode_ids(encode_texts(docs)).select("doc_id", "ids", F.col("decoded").cast("string").alias("text"))
 
 
