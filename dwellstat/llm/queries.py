@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +87,12 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with made-up stand-ins for the personal data in it."""
-    replaced = with_surrogates(_table(spark, folder, "documents"), secret="corpus-release")
+    """Every document with made-up stand-ins for the personal data in it.
+
+    Set ``spark.dwellstat.surrogates.secret`` to get the same stand-ins in every run; without it each run draws a key.
+    """
+    secret = spark.conf.get("spark.dwellstat.surrogates.secret", None) or secrets.token_hex(16)
+    replaced = with_surrogates(_table(spark, folder, "documents"), secret=secret)
     return replaced.select("document.doc_id", "n_replaced", "document.text")
 
 

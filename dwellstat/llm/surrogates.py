@@ -4,7 +4,8 @@ Detected entities are replaced by surrogates that a secret key derives from them
 the same entity gets the same surrogate in every text and spelling, and
 different ones stay different. A surrogate keeps the type and format of what it
 replaces: length, punctuation and case, a country code, valid address numbers,
-and for names the script and the gender that a title tells. A name has one gender
+and for names the script and the gender that a title tells. Where a format has too
+few values for all its entities, surrogates get longer. A name has one gender
 in a document; where no title tells it, that of other documents counts.
 
 All work is done with DataFrame functions. Entities are few compared with the
@@ -75,8 +76,10 @@ def with_surrogates(documents: DataFrame, *, secret: str, id_column: str = "doc_
     mentions = mentions.join(elsewhere, "identity", "left").withColumn(
         "kind", F.when(F.col("kind") == "name", F.coalesce("gender", "kind")).otherwise(F.col("kind")))
     surrogates = _distinct_surrogates(mentions.where("kind != 'title'").groupBy("kind", "identity").agg(F.lit(0).alias("attempt")), secret)
+    poured = _poured(F.col("kind"), F.col("value"), F.col("surrogate"))
+    longer = F.when(F.col("kind") == "email", F.concat("surplus", poured)).otherwise(F.concat(poured, "surplus"))
     written = mentions.join(surrogates, ["kind", "identity"], "left").groupBy("key", "place").agg(
-        F.array_sort(F.collect_list(F.struct("part", F.coalesce(_poured(F.col("kind"), F.col("value"), F.col("surrogate")), F.col("value")).alias("value")))).alias("parts"),
+        F.array_sort(F.collect_list(F.struct("part", F.coalesce(longer, F.col("value")).alias("value")))).alias("parts"),
         F.max("names").alias("names")
     ).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("place", F.array_join("parts.value", " ").alias("value")))).alias("new"), F.max("names").alias("names"))
 
@@ -130,19 +133,32 @@ def _identity(entity: Column) -> Column:
 
 
 def _distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """``kind, identity, surrogate`` with no surrogate twice and none that is a real entity of the texts."""
+    """``kind, identity, surrogate, surplus``: both together stand once, and for no real entity of the texts.
+
+    An entity that clashes tries again. Every third time it gets one more character as ``surplus``, so that
+    there is room for all in the end.
+    """
     entities = cut(entities)
     while True:
         tried = entities.withColumn("surrogate", _surrogate(F.col("kind"), F.col("identity"), F.col("attempt"), secret))
-        real = entities.select("kind", F.col("identity").alias("surrogate"), F.lit(True).alias("taken"))
-        same = Window.partitionBy("kind", "surrogate").orderBy("attempt", "identity")
-        checked = cut(tried.join(real, ["kind", "surrogate"], "left").withColumn(
+        tried = tried.withColumn("surplus", _surplus(F.col("kind"), F.col("identity"), F.col("attempt"), secret))
+        whole = F.when(F.col("kind") == "email", F.concat("surplus", "surrogate")).otherwise(F.concat("surrogate", "surplus"))
+        real = entities.select("kind", F.col("identity").alias("whole"), F.lit(True).alias("taken"))
+        same = Window.partitionBy("kind", "whole").orderBy("attempt", "identity")
+        checked = cut(tried.withColumn("whole", whole).join(real, ["kind", "whole"], "left").withColumn(
             "clash", F.coalesce("taken", F.lit(False)) | (F.row_number().over(same) > 1)))
         if checked.where("clash").isEmpty():
-            return checked.select("kind", "identity", "surrogate")
+            return checked.select("kind", "identity", "surrogate", "surplus")
         entities = checked.select("kind", "identity", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
+def _surplus(kind: Column, identity: Column, attempt: Column, secret: str) -> Column:
+    """One more character for every three attempts; card numbers and addresses have a fixed form with room for all."""
+    drawn = F.sha2(F.concat_ws("\x1f", F.lit("surplus"), F.lit(secret), kind, identity, attempt.cast("string")), 256)
+    spelled = F.when(kind.isin("phone", "secret", "email"), F.translate(drawn, "abcdef", "172839")).otherwise(F.translate(drawn, HEX, SCRIPTS["latin"][0]))
+    return F.when(kind.isin("card", "address"), "").otherwise(F.substr(spelled, F.lit(1), F.floor(attempt / 3).cast("int")))
+
+
 def _surrogate(kind: Column, identity: Column, attempt: Column, secret: str) -> Column:
     digest = F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, attempt.cast("string")), 256)
     digits, letters = F.translate(digest, "abcdef", "172839"), F.translate(digest, HEX, "abcdefghkmnprstw")

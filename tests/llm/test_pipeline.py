@@ -36,6 +36,10 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert kept[2].keys() - kept[3].keys() == {4}
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted((str(r.doc_id), r.text) for r in rows) == sorted((str(i), t or "") for i, t in kept[3].items())
+
+    rows = [(7, good[0], "en", "s", 1), (7, good[1], "en", "t", 1), (7, good[1], "en", "u", 1), (8, good[1] + " x", "en", "s", 1), (9, None, "en", "s", 1), (-3, good[0], "", "", 0)]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([(-3, good[0]), (7, good[1]), (9, "")])
     empty = spark.createDataFrame([], schema)
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, str(tmp_path))

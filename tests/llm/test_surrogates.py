@@ -73,3 +73,13 @@ def test_odd_rows(spark, odd_documents, no_documents):
     rows = with_surrogates(odd_documents, secret="k").collect()
     assert sorted(str(r.document.text) for r in rows) == sorted(str(t) for _, t in ODD)
     assert with_surrogates(no_documents, secret="k").count() == 0
+
+
+def test_more_entities_than_a_format_has_room_for(spark):
+    """All addresses of one letter at a domain of one letter; their form has only 256 surrogates."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    real = [f"{one}@{two}.de" for one in letters for two in letters]
+    rows = with_surrogates(spark.createDataFrame(list(enumerate(real)), "doc_id long, text string"), secret="k").collect()
+    made = {r.document.text for r in rows}
+    assert len(made) == len(real) and not made & {*real}
+    assert all(re.fullmatch(r"\d{0,6}[a-z]@[a-z]\.de", text) for text in made)
