@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from dwellstat import schemas
 from dwellstat.operators import dedup
 from dwellstat.plans import indicators as ind
-from dwellstat.plans import changes, quality, refresh, summaries
+from dwellstat.plans import changes, consistency, quality, refresh, regions, summaries
 from dwellstat.plans.merge import MERGE_RULES, merge_indicator, stack_with_history
 from dwellstat.session import scratch_path
 from dwellstat.sinks.publish import export_csv, publish_table, read_published
@@ -330,6 +330,23 @@ def significant_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.significant_changes(_tables(spark, base_dir).facts())
 
 
+# Regions, tracts and counties side by side.
+def region_median_home_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state as a region."""
+    t = _tables(spark, base_dir)
+    return regions.region_median_home_value(t.facts(), t.labels())
+
+
+def fit_tracts_to_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return regions.fit_tracts_to_county(t.facts(), t.labels()).drop("met")
+
+
+def county_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return regions.county_scorecard(t.facts(), t.states())
+
+
 def indicator_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.indicator_completeness(t.facts(), t.labels())
@@ -390,6 +407,15 @@ def history_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
                                                        _schema("median_home_value")))
 
 
+def totals_against_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return consistency.totals_against_parts(t.facts(), t.labels())
+
+
+def level_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return consistency.level_breaks(_tables(spark, base_dir).facts())
+
+
 def geography_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.geography_name_collisions(t.facts(), t.states())
