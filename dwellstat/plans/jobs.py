@@ -14,6 +14,7 @@ it previews) are gathered in :data:`DASHBOARD`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from dwellstat import schemas
 from dwellstat.operators import dedup
 from dwellstat.plans import indicators as ind
-from dwellstat.plans import changes, consistency, quality, refresh, regions, summaries
+from dwellstat.plans import changes, consistency, linking, quality, refresh, regions, summaries
 from dwellstat.plans.merge import MERGE_RULES, merge_indicator, stack_with_history
 from dwellstat.session import scratch_path
 from dwellstat.sinks.publish import export_csv, publish_table, read_published
@@ -347,6 +348,19 @@ def county_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.county_scorecard(t.facts(), t.states())
 
 
+# Links between releases, and between names and codes.
+def code_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linking.code_crosswalk(_tables(spark, base_dir).labels())
+
+
+def link_history_to_geoids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes for the names of all histories that are not keyed by code already."""
+    t = _tables(spark, base_dir)
+    histories = [hist.scan_history(spark, t.history_path(name), _schema(name)) for name in HISTORY_TABLES if "Geography" in _schema(name).fieldNames()]
+    names = reduce(DataFrame.union, [history.select("Geography") for history in histories])
+    return linking.link_history_to_geoids(names, t.facts(), t.states())
+
+
 def indicator_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.indicator_completeness(t.facts(), t.labels())
