@@ -3,7 +3,10 @@
     python -m dwellstat refresh_all_indicators /data/landed --master local[8]
     python -m dwellstat median_home_value /data/landed --output /data/out/median_home_value --format csv
 
+    python -m dwellstat export /data/published --output /data/csv
+
 Without ``--output`` the first rows are shown. ``--list`` names every job.
+``export`` writes every table published under a folder as a CSV file.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from dwellstat.plans import jobs
 def available_jobs() -> dict:
     found = {}
     for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
+        if name.startswith("_") or not inspect.isfunction(fn):
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "base_dir"] and len(params) == 2:
@@ -40,9 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--state", help="two-digit state code")
     refresh.add_argument("--county", help="three-digit county code")
     refresh.add_argument("--places", nargs="+", help="first words of the names of places to follow; all by default")
-    refresh.add_argument("--dry-run", action="store_true", help="count what would be published and write nothing")
+    refresh.add_argument("--publish", action="store_true", help="publish the tables; without it they are only counted")
     args = parser.parse_args(argv)
-    known = available_jobs() | {"refresh": None}
+    known = available_jobs() | {"refresh": None, "export": None}
     if args.list or not args.job:
         for name in sorted(known):
             print(name)
@@ -55,10 +58,15 @@ def main(argv: list[str] | None = None) -> None:
     from dwellstat.session import build_session
     spark = build_session(args.master) if args.master else SparkSession.builder.appName("dwellstat").getOrCreate()
     if args.job == "refresh":
-        if not (args.publish_root or args.dry_run):
-            parser.error("refresh needs --publish-root or --dry-run")
+        if args.publish and not args.publish_root:
+            parser.error("refresh --publish needs --publish-root")
         result = jobs.refresh_dashboard(spark, args.folder, args.publish_root, args.vintages, args.state, args.county,
-                                        args.places, args.dry_run)
+                                        args.places, dry_run=not args.publish)
+    elif args.job == "export":
+        if not args.output:
+            parser.error("export needs --output")
+        print(*jobs.export_published(spark, args.folder, args.output), sep="\n")
+        return
     else:
         result = known[args.job](spark, args.folder)
     if args.output:

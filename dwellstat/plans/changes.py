@@ -4,6 +4,7 @@
   geography code, for maps and joins.
 * :func:`review_changes` lists what the next publish would add to or revise in
   the published histories.
+* :func:`published_changes` lists what two published versions differ in.
 * :func:`significant_changes` finds estimates that moved by more than their
   sampling error between two periods that share no year.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +21,9 @@ from dwellstat import schemas
 from dwellstat.plans.indicators import COST_BURDEN_BY_TENURE_SQL, INCOME_BY_TENURE_SQL, INDICATORS, MEDIAN_HOME_VALUE_SQL
 from dwellstat.plans.indicators import MEDIAN_HOME_VALUE_TRACT_SQL, OWNER_VALUE_DISTRIBUTION_SQL, any_of, labelled_scan
 from dwellstat.plans.refresh import shared_scan
+from dwellstat.sinks.publish import committed_versions, row_changes
 from dwellstat.sources.facts import CURRENT_FACTS_CTE, current_facts
+from dwellstat.sources.history import conform
 
 GEOGRAPHY_COLUMNS, PERIOD_COLUMNS = ("Geography", "Tract"), ("Year", "Years")
 #: Years that one estimate covers; vintages this far apart share no year.
@@ -91,6 +94,21 @@ def review_changes(new: dict[str, DataFrame], history: dict[str, DataFrame]) ->
         "indicator", "item", "measure", F.when(F.col("_known"), "revised").otherwise("added").alias("change"), "new_values", "old_values")
 
 
+def published_changes(spark: SparkSession, root: str, name: str, earlier: str | None = None, later: str | None = None) -> DataFrame:
+    """Rows added to and removed from a published indicator between two of its kept versions: ``indicator, texts, numbers, copies``.
+
+    Versions are the paths that :func:`dwellstat.sinks.publish.committed_versions`
+    lists; the last two by default. Adding ``copies`` of each row to the earlier
+    version gives the later one.
+    """
+    versions = committed_versions(spark, root, name)
+    schema, (texts, measures) = schemas.INDICATOR_SCHEMAS[name], _texts_and_measures(name)
+    if later is None and not versions or earlier is None and len(versions) < 2:
+        raise ValueError(f"{name} has no two versions under {root}")
+    sides = [conform(spark.read.parquet(path), schema) for path in (earlier or versions[-2], later or versions[-1])]
+    return row_changes(*sides).select(F.lit(name).alias("indicator"), F.array(*texts).alias("texts"), F.array(*measures).alias("numbers"), "copies")
+
+
 def significant_changes(facts: DataFrame) -> DataFrame:
     """Current estimates that differ from those five vintages earlier by more than the sampling error.
 

@@ -26,12 +26,13 @@ from dwellstat.plans import indicators as ind
 from dwellstat.plans import changes, consistency, linking, quality, refresh, regions, summaries
 from dwellstat.plans.merge import MERGE_RULES, merge_indicator, stack_with_history
 from dwellstat.session import scratch_path
-from dwellstat.sinks.publish import export_csv, publish_table, read_published
+from dwellstat.sinks.publish import export_csv, export_tables, publish_table, read_published
 from dwellstat.sources import dictionary, extracts
 from dwellstat.sources import facts as facts_scans
 from dwellstat.sources import history as hist
 from dwellstat.sources.tables import HISTORY_TABLES, SurveyTables
 from dwellstat.streaming import current_facts as current_stream
+from dwellstat.streaming.incomplete import raise_available
 from dwellstat.streaming.ingest import ingest_available
 
 
@@ -226,6 +227,43 @@ def export_ordered_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.scan_history(spark, path, CSV_EXPORT_SCHEMA, fmt="csv")
 
 
+def publish_histories(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Publish every exported history unchanged, its rows in the order of the file."""
+    t = _tables(spark, base_dir)
+    for name in HISTORY_TABLES:
+        table = hist.scan_history(spark, t.history_path(name), _schema(name)).withColumn("_line", F.monotonically_increasing_id())
+        publish_table(spark, table, root, name, [F.col("_line")])
+
+
+def export_published(spark: SparkSession, root: str, target: str) -> list[str]:
+    """Write all indicator tables published under ``root`` as CSV files with the dashboard's headings."""
+    return export_tables(spark, root, target, list(ind.INDICATORS), schemas.DISPLAY_NAMES)
+
+
+def export_published_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the histories, export them, and read every line of the files back."""
+    root = scratch_path(spark, "published")
+    publish_histories(spark, base_dir, root)
+    lines = []
+    for path in export_published(spark, root, scratch_path(spark, "exports")):
+        name = path.rsplit("/", 1)[1].removesuffix(".csv")
+        shown = T.StructType([T.StructField(schemas.DISPLAY_NAMES.get(f.name, f.name.replace("_", " ")), f.dataType) for f in _schema(name).fields])
+        cells = [(f.dataType, F.lit(f.name), F.col(f"`{f.name}`")) for f in shown.fields]
+        texts, numbers = ([part for kind, *pair in cells if kind == wanted for part in pair] for wanted in (T.StringType(), T.DoubleType()))
+        lines.append(hist.scan_history(spark, path, shown, fmt="csv").select(
+            F.lit(name).alias("indicator"), F.create_map(*texts).alias("texts"), F.create_map(*numbers).alias("numbers")))
+    return reduce(DataFrame.union, lines)
+
+
+def published_changes_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What publishing new figures changes in the histories: publish these, then the merged tables, and compare the versions."""
+    root = scratch_path(spark, "published")
+    publish_histories(spark, base_dir, root)
+    for name in HISTORY_TABLES:
+        publish_indicator(spark, base_dir, name, root)
+    return reduce(DataFrame.union, [changes.published_changes(spark, root, name) for name in HISTORY_TABLES])
+
+
 def union_with_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """New tract home values stacked on their history by column name, every row kept, with its source."""
     t = _tables(spark, base_dir)
@@ -262,8 +300,8 @@ def refresh_all_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, base_dir: str, publish_root: str | None, vintages: list[int] | None = None,
                       state_fips: str | None = None, county_fips: str | None = None,
-                      places: list[str] | None = None, dry_run: bool = False) -> DataFrame:
-    """Refresh the tables under ``publish_root`` for chosen releases, state, county and places.
+                      places: list[str] | None = None, dry_run: bool = True) -> DataFrame:
+    """Refresh the tables under ``publish_root`` for chosen releases, state, county and places; a preview unless told otherwise.
 
     Reports row counts and whether each table got a new version; one without new rows keeps its old version.
     """
@@ -279,7 +317,7 @@ def refresh_county_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard's own run: its county and places, release after release into one folder; reports the latest."""
     d, root = DASHBOARD, scratch_path(spark, "published")
     for release in (d.release - 1, d.release):
-        summary = refresh_dashboard(spark, base_dir, root, [release], d.state_fips, d.county_fips, list(d.place_prefixes))
+        summary = refresh_dashboard(spark, base_dir, root, [release], d.state_fips, d.county_fips, list(d.place_prefixes), dry_run=False)
     return summary
 
 
@@ -397,6 +435,13 @@ def stream_current_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_stream.read_current_facts(spark, root)
 
 
+def incomplete_delivery_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alarms for tables of a geography that lack codes thirty days after their first delivery."""
+    t, target = _tables(spark, base_dir), scratch_path(spark, "alarms")
+    raise_available(spark, t.path("survey_facts"), t.labels(), target, scratch_path(spark, "stream-checkpoint"))
+    return spark.read.parquet(target)
+
+
 # Quality reports.
 def unknown_variable_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)

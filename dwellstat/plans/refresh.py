@@ -213,11 +213,12 @@ def refresh_new_deliveries(spark: SparkSession, facts: DataFrame, labels: DataFr
     the geography and vintage pairs that received deliveries.
     """
     checkpoint_root(spark)
-    new_ids = facts.select("load_id").distinct()
+    # A delivery may land in parts, so it is known by its id and number of rows; more rows make it new again.
+    new_ids = facts.groupBy("load_id").agg(F.count("*").alias("n_rows"))
     processed = None
     if latest_version(spark, publish_root, PROCESSED_TABLE):
         processed = read_published(spark, publish_root, PROCESSED_TABLE)
-        new_ids = new_ids.join(processed, "load_id", "left_anti")
+        new_ids = new_ids.join(processed, ["load_id", "n_rows"], "left_anti")
     new_ids = new_ids.checkpoint()
     touched = facts.join(new_ids, "load_id", "left_semi").groupBy("table_id", "geo_level", "vintage").agg(
         F.count_distinct("GEOID").alias("_geos"))

@@ -154,3 +154,41 @@ def export_csv(spark: SparkSession, root: str, name: str, path: str, position_co
         out = out.withColumnsRenamed({k: v for k, v in headings.items() if k in out.columns})
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def export_tables(spark: SparkSession, root: str, target: str, names: Sequence[str], headings: dict[str, str]) -> list[str]:
+    """Write the newest version of each published table as one CSV file, ``<target>/<name>.csv``, in display order.
+
+    ``headings`` renames columns; elsewhere a blank stands for ``_``. Tables not
+    published yet are left out. One file takes one task, which sorts with what
+    memory it has; for tables beyond that, :func:`export_csv` writes part files.
+    Returns the files written; a file that exists already is an error.
+    """
+    written = []
+    for name in names:
+        source = latest_version(spark, root, name)
+        if source is None:
+            continue
+        file = f"{target.rstrip('/')}/{name}.csv"
+        store, path = hadoop_path(spark, file)
+        if store.exists(path):
+            raise FileExistsError(file)
+        df = spark.read.parquet(source)
+        position = F.col("_row_pos") if "_row_pos" in df.columns else F.monotonically_increasing_id()
+        shown = [F.col(f"`{c}`").alias(headings.get(c, c.replace("_", " "))) for c in df.columns if c != "_row_pos"]
+        parts = f"{target.rstrip('/')}/_{name}-{uuid.uuid4().hex}"
+        df.withColumn("_row_pos", position).repartition(1).sortWithinPartitions("_row_pos").select(*shown).write.options(**CSV_OPTIONS).csv(parts)
+        folder = hadoop_path(spark, parts)[1]
+        part = next(status.getPath() for status in store.listStatus(folder) if status.getPath().getName().startswith("part-"))
+        if not store.rename(part, path):
+            raise OSError(f"could not write {file}")
+        store.delete(folder, True)
+        written.append(file)
+    return written
+
+
+def row_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each distinct row whose number of copies differs, with ``copies``: those added, or less than 0 for those removed."""
+    columns = [F.col(f"`{c}`") for c in later.columns]
+    both = earlier.select(*columns, F.lit(-1).alias("_copies")).union(later.select(*columns, F.lit(1)))
+    return both.groupBy(*columns).agg(F.sum("_copies").alias("copies")).where("copies != 0")

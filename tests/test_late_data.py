@@ -105,14 +105,30 @@ def test_publishing_builds_on_the_published_version(spark, small_dir):
 def test_command_line_refresh_builds_on_itself(spark, small_dir, capsys):
     root = tempfile.mkdtemp()
     options = ["refresh", small_dir, "--publish-root", root, "--state", "07", "--county", "114", "--vintages"]
-    main([*options, "2022", "--dry-run"])
-    assert os.listdir(root) == []
     main([*options, "2022"])
-    main([*options, "2023"])
+    assert os.listdir(root) == []
+    main([*options, "2022", "--publish"])
+    main([*options, "2023", "--publish"])
     years = {r.Year for r in read_published(spark, root, "income_by_age").select("Year").distinct().collect()}
     assert years == {"2018-2022", "2019-2023"}
     geographies = read_published(spark, root, "income_by_age").select("Geography").distinct().count()
     assert geographies == 1
+    target = f"{tempfile.mkdtemp()}/csv"
+    main(["export", root, "--output", target])
+    assert {name for name in os.listdir(target) if name.endswith(".csv") and name[0] != "."} == {f"{name}.csv" for name in os.listdir(root)}
+    with open(f"{target}/income_by_age.csv") as lines:
+        assert next(lines) == "Geography,Year,Age,Median HH Income\n"
+
+
+def test_a_delivery_that_lands_in_parts_is_taken_in_whole(spark, small_dir):
+    t, root = SurveyTables(spark, small_dir), tempfile.mkdtemp()
+    facts = t.facts().where("table_id = 'DP04' and geo_level != 'tract' and vintage = 2023").withColumn("load_id", F.lit(7).cast("long"))
+    first = facts.agg(F.min("GEOID")).first()[0]
+    refresh_new_deliveries(spark, facts.where(F.col("GEOID") == first), t.labels(), t.states(), root)
+    assert read_published(spark, root, "median_home_value").count() == 1
+    assert refresh_new_deliveries(spark, facts, t.labels(), t.states(), root).count() > 0
+    assert read_published(spark, root, "median_home_value").count() == facts.select("GEOID").distinct().count() > 1
+    assert refresh_new_deliveries(spark, facts, t.labels(), t.states(), root).isEmpty()
 
 
 def test_fingerprints_and_csv_tell_null_from_empty(spark):
