@@ -1 +1 @@
-"""Reusable DataFrame operators: bounded joins, sums, repeat removal, ordering."""
+"""Reusable DataFrame operators: sums, repeat removal, ordering."""

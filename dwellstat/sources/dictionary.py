@@ -27,7 +27,7 @@ def attach_labels(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Left join facts to the dictionary of their vintage; unknown codes get NULL label and concept.
 
     The dictionary is one row per vintage and variable and does not grow with
-    the facts, so it is broadcast behind a row-count check.
+    the facts; Spark broadcasts it while it is below its own size threshold.
     """
     dictionary = labels.select("vintage", "variable", "label", "concept")
     return facts.join(dictionary, on=["vintage", "variable"], how="left")
