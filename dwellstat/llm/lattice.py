@@ -130,10 +130,11 @@ def lattice_scores(documents: DataFrame, learn: Column, pieces_path: str | None
     counted = of_line.join(lines.select("hash", "count"), "hash", "left")
     # Both ways to write a line, summed in log space: as a line seen in training, or word by word.
     seen = F.log10(F.greatest(F.coalesce("count", F.lit(0)) - written.discount, F.lit(1e-300)) / (written.total + ends + 1))
-    spell = F.col("score") / F.col("copies") + math.log10(line_end) + math.log10(written.freed)
+    goes_on = written.total / (written.total + ends + 1) if written.total else 0.5
+    spell = F.col("score") / F.col("copies") + math.log10(line_end) + math.log10(written.freed * goes_on)
     either = F.greatest(seen, spell) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(seen - spell)))
     end_base = math.log10((ends + 1) / (tokens.total + tokens.distinct + 1))
-    end_score = math.log10((ends + 1) / (written.total + ends + 1))
+    end_score = math.log10(1 - goes_on)
     return counted.groupBy("doc_id", "row_key").agg(
         (F.sum((F.col("words") / F.col("copies")).cast("long")) + 1).alias("n_tokens"),
         (F.sum((F.col("known") / F.col("copies")).cast("long")) + int(ends > 0)).alias("n_known"),
