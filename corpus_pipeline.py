@@ -34,12 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the smallest id of each group of near copies, and rows without an id.
 
-    Unlike texts that share an id are different documents, equal ones are one.
+    Unlike texts that share an id are different documents, equal ones are one, and
+    so are texts without words that share an id. Rows are told apart by a number
+    that is written with them, so a repeated task can't deal it anew.
     """
-    text_number = F.pmod(F.xxhash64("text"), F.lit(2**32)).cast("decimal(10,0)")
-    named = docs.where("doc_id is not null").withColumn("_row", (F.col("doc_id").cast("decimal(19,0)") * 2**32 + text_number).cast("decimal(38,0)"))
-    kept = near_copies(named, id_column="_row").where("kept").select(F.col("doc_id").alias("_row"))
-    return named.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    numbered = stored(docs.where("doc_id is not null").withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies(numbered, id_column="_row").select(
+        F.col("doc_id").alias("_row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_group"))
+    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("_group", F.when(F.col("_group").isNull(), F.col("doc_id"))).agg(
+        F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
