@@ -4,7 +4,11 @@ Rules for hosts and paths decide first. Other addresses are read by two
 variable-order Markov models, one of accepted and one of rejected addresses: each
 character is predicted from the longest context, smoothed with all shorter ones.
 The difference of the two log-likelihoods per character rejects an address above
-a threshold, which is calibrated so that few accepted ones fall.
+a calibrated threshold.
+
+Nobody has looked at most accepted addresses, so some are rejects that no list
+names. A host must not speak for itself: hosts are dealt into folds, and the
+model of accepted addresses that judges a host leaves out the host's own fold.
 
 Contexts are counted exactly. Addresses are judged in blocks, and each block gets
 only the counts of the contexts that occur in it, so no machine ever holds a whole
@@ -13,6 +17,7 @@ model, however many addresses there are.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,8 +33,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ORDERS = 6
 #: Rows that are judged together, and characters that are looked up at once.
 BLOCK_ROWS, CHUNK_CHARS = 1 << 12, 1 << 17
+#: Hosts are dealt into 2 ** FOLD_BITS folds; the fold stands above the context's characters and length in its number.
+FOLD_BITS, CONTEXT_BITS = 6, 52
 #: Weight of the shorter context against the counts of the longer one.
-SMOOTHING = 2.0
+SMOOTHING = 5.0
 
 
 class Rule(NamedTuple):
@@ -63,11 +70,13 @@ def judged_urls(pages: DataFrame, rules: list[Rule], rejected_terms: list[str],
                 url_column: str = "url", accepted_loss: float = 0.01) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, ratio``.
 
-    The models learn from the table itself. Rejected examples are addresses that
-    a rule blocks or whose host holds one of ``rejected_terms``; all others are
-    accepted ones. ``ratio`` is the log-likelihood difference per character,
-    positive for likely rejects, and at most about ``accepted_loss`` of the
-    accepted examples may lie above the threshold.
+    The models learn from the table itself. Rejected examples are addresses whose
+    host holds one of ``rejected_terms``; all others are taken for accepted ones.
+    ``ratio`` is the log-likelihood difference per character, with the share of
+    rejected examples as prior chance, positive for likely rejects. The threshold
+    is 0, where an address is as likely a reject as not,
+    or lower if fewer than ``accepted_loss`` of the accepted examples lie above 0:
+    then it is where that share of them does.
 
     A null or empty address, or one without ``://``, has an empty host and path
     and is judged by the models as an empty text, which passes. Repeated rows
@@ -80,27 +89,36 @@ def judged_urls(pages: DataFrame, rules: list[Rule], rejected_terms: list[str],
     for term in rejected_terms:
         suspicious = suspicious | F.col("host").contains(term)
     address = F.translate(F.concat("host", "path"), "0123456789", "0" * 10)
-    rejected = suspicious | F.coalesce(F.col("decided.verdict") == "block", F.lit(False))
+    fold = F.pmod(F.xxhash64(F.translate("host", "0123456789", "0" * 10)), F.lit(1 << FOLD_BITS))
     examples = stored(ruled.select(
         F.floor(F.monotonically_increasing_id() / BLOCK_ROWS).alias("block"), "page_id", "host", "path", F.col("decided.rule").alias("rule"),
-        F.col("decided.verdict").alias("decided"), rejected.alias("rejected"), address.alias("address")), "addresses")
-    seen = stored(examples.select("block", "rejected", "address").mapInArrow(_count, "block long, context long, rejected boolean, seen long"), "contexts")
-    counts = seen.groupBy("context").agg(*(F.sum(F.when(F.col("rejected") == kind, F.col("seen")).otherwise(0)).alias(name)
-                                           for name, kind in (("in_accepted", False), ("in_rejected", True))))
+        F.col("decided.verdict").alias("decided"), suspicious.alias("rejected"), fold.alias("fold"), address.alias("address")), "addresses")
+    seen = stored(examples.select("block", "rejected", "fold", "address").mapInArrow(
+        _count, "block long, context long, rejected boolean, seen long"), "contexts")
+    in_fold = seen.groupBy("context").agg(*(F.sum(F.when(F.col("rejected") == kind, F.col("seen")).otherwise(0)).alias(name)
+                                            for name, kind in (("in_accepted", False), ("in_rejected", True)))).withColumn(
+        "plain", F.col("context").bitwiseAND((1 << CONTEXT_BITS) - 1))
+    in_all = in_fold.groupBy("plain").agg(F.sum("in_accepted").alias("all_accepted"), F.sum("in_rejected").alias("all_rejected"))
+    counts = in_fold.join(in_all, "plain").select(
+        "context", (F.col("all_accepted") - F.col("in_accepted")).alias("in_accepted"), F.col("all_rejected").alias("in_rejected"))
     known = seen.select("block", "context").join(counts, "context")
     page_type = pages.schema[id_column].dataType.simpleString()
     compared = stored(examples.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _compare, f"page_id {page_type}, host string, path string, rule string, decided string, rejected boolean, ratio double"), "ratios")
+    rejects, examined = examples.agg(F.count_if("rejected"), F.count("*")).first()
+    prior = math.log((rejects + 1) / (examined - rejects + 1))
+    compared = compared.withColumn("ratio", F.col("ratio") + prior / (F.octet_length(F.concat("host", "path")) + 1))
     limit = compared.where("not rejected").agg(F.percentile_approx("ratio", 1 - accepted_loss, 10_000)).first()[0]
-    by_model = F.when(F.col("ratio") > max(limit or 0.0, 0.0), "block").otherwise("allow")
+    by_model = F.when((F.col("ratio") > min(limit or 0.0, 0.0)) & (F.concat("host", "path") != ""), "block").otherwise("allow")
     return compared.select("page_id", "host", "path", "rule", F.coalesce("decided", by_model).alias("verdict"), "ratio")
 
 
-def _contexts(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _contexts(addresses: list[bytes], folds: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each character's contexts of 0 to ORDERS - 1 characters, without and with the character itself.
 
     A context is a number that holds its characters and its length, so different
-    ones never share a count. Each address ends with a character of its own.
+    ones never share a count; the fold of the address is part of it too. Each
+    address ends with a character of its own.
     """
     text = np.frombuffer(b"".join(b"\x02" * ORDERS + address + b"\x03" for address in addresses), np.uint8).astype(np.int64)
     ends = np.cumsum([len(address) + 1 + ORDERS for address in addresses])
@@ -109,36 +127,38 @@ def _contexts(addresses: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside[(starts[:, None] + np.arange(ORDERS)).ravel()] = False
     here = np.flatnonzero(inside)
     without, with_current, before = np.empty((ORDERS, len(here)), np.int64), np.empty((ORDERS, len(here)), np.int64), np.zeros(len(here), np.int64)
+    fold = np.repeat(np.array(folds, np.int64), [len(address) + 1 for address in addresses]) << CONTEXT_BITS
     for order in range(ORDERS):
         if order:
             before |= text[here - order] << (8 * order)
-        without[order] = before | (2 * order << 48)
-        with_current[order] = before | text[here] | (2 * order + 1 << 48)
+        without[order] = before | (2 * order << 48) | fold
+        with_current[order] = before | text[here] | (2 * order + 1 << 48) | fold
     return without, with_current
 
 
-def _chunks(addresses: list[bytes]) -> Iterator[list[bytes]]:
-    """The addresses in order, in lists of about CHUNK_CHARS characters."""
+def _chunks(addresses: list[tuple[bytes, int]]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """The addresses and their folds in order, in lists of about CHUNK_CHARS characters."""
     chunk, size = [], 0
     for address in addresses:
         chunk.append(address)
-        size += len(address) + 1
+        size += len(address[0]) + 1
         if size >= CHUNK_CHARS:
-            yield chunk
+            yield tuple(map(list, zip(*chunk)))
             chunk, size = [], 0
     if chunk:
-        yield chunk
+        yield tuple(map(list, zip(*chunk)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each context occurs in the accepted and rejected examples of a block; a context may get several rows."""
     for batch in batches:
         groups = defaultdict(list)
-        for block, rejected, address in zip(batch.column("block").to_pylist(), batch.column("rejected").to_pylist(), utf8(batch.column("address")), strict=True):
+        for block, rejected, *address in zip(*(batch.column(name).to_pylist() for name in ("block", "rejected")),
+                                             utf8(batch.column("address")), batch.column("fold").to_pylist(), strict=True):
             groups[block, rejected].append(address)
         for (block, rejected), addresses in groups.items():
             for chunk in _chunks(addresses):
-                contexts, seen = np.unique(np.concatenate(_contexts(chunk)), return_counts=True)
+                contexts, seen = np.unique(np.concatenate(_contexts(*chunk)), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(seen), block)), pa.array(contexts), pa.array(np.full(len(seen), rejected)), pa.array(seen)],
                     names=["block", "context", "rejected", "seen"])
@@ -148,18 +168,19 @@ def _compare(examples: pa.Table, known: pa.Table) -> pa.Table:
     """The examples of a block with their ratios; ``known`` has the counts of all contexts in them."""
     contexts, first = np.unique(known.column("context").to_numpy(), return_index=True)
     models = [known.column(name).to_numpy()[first] for name in ("in_accepted", "in_rejected")]
-    ratios = [log_ratios(chunk, contexts, models) for chunk in _chunks(utf8(examples.column("address")))]
+    addresses = zip(utf8(examples.column("address")), examples.column("fold").to_pylist(), strict=True)
+    ratios = [log_ratios(*chunk, contexts, models) for chunk in _chunks(addresses)]
     kept = examples.select(["page_id", "host", "path", "rule", "decided", "rejected"])
     return kept.append_column("ratio", pa.array(np.concatenate(ratios), pa.float64()))
 
 
-def log_ratios(addresses: list[bytes], contexts: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+def log_ratios(addresses: list[bytes], folds: list[int], contexts: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
     """Log-likelihood per character under the model of rejected addresses less that of accepted ones.
 
     ``contexts`` is sorted and has every context of the addresses; ``models`` are
-    their counts in accepted and in rejected examples.
+    their counts in accepted examples of other folds and in all rejected ones.
     """
-    without, with_current = (np.searchsorted(contexts, keys) for keys in _contexts(addresses))
+    without, with_current = (np.searchsorted(contexts, keys) for keys in _contexts(addresses, folds))
     lengths = np.array([len(address) + 1 for address in addresses])
     found = []
     for counts in models:

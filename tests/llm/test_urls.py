@@ -30,7 +30,7 @@ def test_models_find_rejects_without_a_listed_term(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     verdict = {r.page_id: r.verdict for r in judged_urls(pages, [], ["casino"], accepted_loss=0.03).collect()}
     assert sum(verdict[i] == "block" for i in range(400)) <= 12
-    assert all(verdict[i] == "block" for i in range(400, 500))
+    assert all(verdict[i] == "block" for i in range(400, 510))
 
 
 @pytest.mark.parametrize("count", [2_000, 20_000])
@@ -45,3 +45,19 @@ def test_rejects_are_found_among_many_varied_addresses(spark, count):
     junk = {*range(0, count, 20)}
     assert len(blocked & junk) >= 0.98 * len(junk)
     assert len(blocked - junk) <= 0.02 * count
+
+
+@pytest.mark.parametrize("unlisted", ["casino", "poker", "pills"])
+def test_a_kind_of_reject_that_no_term_names_is_found(spark, unlisted):
+    """Made-up hosts; all rejects advertise alike, and one kind is missing from the list."""
+    chance = random.Random(9)
+    name = lambda: "".join(chance.choice(["ri", "ver", "sto", "ne", "lan", "d"]) for _ in range(4))
+    terms = ["casino", "poker", "pills"]
+    urls = [f"https://{name()}.com/en/{name()}" for _ in range(300)] + [f"https://{terms[i % 3]}-win.com/bonus/{i}" for i in range(60)] + [None, ""]
+    pages = spark.createDataFrame([*enumerate(urls), (0, urls[0]), (1_000, "https://" + "stone" * 20_000)], "page_id long, url string")
+    found = judged_urls(pages, [], [term for term in terms if term != unlisted]).collect()
+    verdict = {r.page_id: r.verdict for r in found}
+    assert len(found) == len(urls) + 2
+    assert sum(verdict[i] == "block" for i in range(300)) <= 3
+    assert all(verdict[i] == "block" for i in range(300, 360))
+    assert verdict[360] == verdict[361] == "allow"
