@@ -7,8 +7,9 @@ stays.
 
 A content that a large part of all rows share would land in one range, so each
 row also carries one of ``salts`` numbers made from its id; splitters can then
-fall inside a hot content. The few winners of those parts meet afterwards by
-their SHA-256 digest, in an aggregation that shrinks before its shuffle.
+fall inside a hot content. Equal neighbours form runs, at most ``salts`` for one
+content. Only the runs meet by digest, one row each, and every row then learns
+the outcome through its own run, so no task gets a whole hot group.
 """
 
 from __future__ import annotations
@@ -43,12 +44,14 @@ def exact_copies(documents: DataFrame, *, id_column: str = "doc_id", text_column
     neighbours = Window.partitionBy(*by_range, "content").orderBy(
         F.desc("n_chars"), F.asc_nulls_last("doc_id"))
     placed = cut(contents.repartitionByRange(*by_range).select(
-        "doc_id", "n_chars", "text_sha256", F.row_number().over(neighbours).alias("place")))
+        "doc_id", "n_chars", "text_sha256", "salt", F.row_number().over(neighbours).alias("place")))
 
     winner = F.when(F.col("place") == 1, F.struct(
         (-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), "doc_id"))
-    groups = placed.groupBy("text_sha256").agg(F.min(winner).alias("best"), F.count("*").alias("group_size"))
-    return placed.join(groups, "text_sha256").select(
+    runs = placed.groupBy("text_sha256", "salt").agg(F.min(winner).alias("first"), F.count("*").alias("rows"))
+    same = Window.partitionBy("text_sha256")
+    groups = runs.select("text_sha256", "salt", F.min("first").over(same).alias("best"), F.sum("rows").over(same).alias("group_size"))
+    return placed.join(groups, ["text_sha256", "salt"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("place") == 1)
          & (F.col("n_chars") == -F.col("best.shortness"))).alias("kept"),
