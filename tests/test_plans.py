@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from dwellstat.plans import quality, summaries
+from dwellstat.plans import jobs, quality, summaries
 from dwellstat.plans.indicators import INDICATORS, derive_indicator
 from dwellstat.sources import extracts
 from dwellstat.sources.facts import current_facts
@@ -48,9 +48,17 @@ def test_current_facts_limits_each_key_before_the_shuffle(spark, small_dir, caps
     partial = _node_numbers(plan, "WindowGroupLimit", "Partial")
     final = _node_numbers(plan, "WindowGroupLimit", "Final")
     exchanges = _node_numbers(plan, "Exchange")
-    # Nodes are numbered from the scan upwards: partial limit, then the shuffle, then the final limit.
-    assert partial and final and exchanges
-    assert min(partial) < min(exchanges) < min(final)
+    sorts = _node_numbers(plan, "Sort")
+    # Nodes are numbered from the scan upwards: the shuffle comes first, so that no task sorts whole files, then one sort and the only limit.
+    assert not partial and len(final) == len(exchanges) == len(sorts) == 1
+    assert exchanges < sorts < final
+
+
+@pytest.mark.parametrize("name", ["current_facts"])
+def test_facts_are_dealt_out_by_geography_and_sorted_once(spark, small_dir, capsys, name):
+    plan = plan_text(getattr(jobs, name)(spark, small_dir), capsys)
+    assert _node_numbers(plan, "Exchange") == _node_numbers(plan, "Exchange", "hashpartitioning(GEOID")
+    assert len(_node_numbers(plan, "Exchange")) == len(_node_numbers(plan, "Sort")) == 1
 
 
 def test_views_use_no_python(spark, small_dir, capsys):
