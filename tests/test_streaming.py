@@ -42,3 +42,12 @@ def test_replayed_batch_repeats_nothing(spark, small_dir):
     # A restart without its checkpoint replays every file.
     stream.update_available(spark, os.path.join(work, "landing"), root, os.path.join(work, "ck-fresh"))
     assert _same(stream.read_current_facts(spark, root), current_facts(facts))
+
+
+def test_changes_are_merged_by_one_shuffle_of_whole_geographies(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="current-")
+    SurveyTables(spark, small_dir).facts().write.parquet(os.path.join(work, "landing"))
+    for n in (1, 2):
+        stream.update_available(spark, os.path.join(work, "landing"), os.path.join(work, "table"), os.path.join(work, f"ck{n}"))
+    plan = stream.read_current_facts(spark, os.path.join(work, "table"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange hashpartitioning(GEOID#") == 1
