@@ -87,11 +87,15 @@ def delivery_order(loaded_at: Column, load_id: Column) -> Column:
 def revised_estimates(facts: DataFrame) -> DataFrame:
     """Keys whose deliveries disagree on the estimate, with the first and latest values.
 
-    Copies within a delivery are identical, so the facts are first reduced to
-    one row per key and delivery (a hash aggregate that drops copies before the
-    shuffle); the per-key comparison then runs on that smaller set.
+    The facts are shuffled once, by geography. Keys whose rows all hold the same
+    estimate are dropped first; the others are reduced to one row per delivery and
+    then compared, all within the same partition.
     """
-    per_delivery = facts.groupBy("vintage", "GEOID", "variable", "load_id").agg(
+    landed = facts.select("vintage", "GEOID", "variable", "load_id", "loaded_at", "estimate").repartition("GEOID")
+    key = Window.partitionBy("GEOID", "variable", "vintage")
+    known = F.count("estimate").over(key)
+    differs = (F.min("estimate").over(key) < F.max("estimate").over(key)) | ((known > 0) & (known < F.count(F.lit(1)).over(key)))
+    per_delivery = landed.withColumn("_differs", differs).where("_differs").groupBy("vintage", "GEOID", "variable", "load_id").agg(
         F.max("loaded_at").alias("_at"), F.max("estimate").alias("_estimate"))
     order = delivery_order(F.col("_at"), F.col("load_id"))
     per_key = per_delivery.groupBy("vintage", "GEOID", "variable").agg(
