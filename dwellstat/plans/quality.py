@@ -51,22 +51,22 @@ def dictionary_label_drift(labels: DataFrame) -> DataFrame:
 def delivery_profile(facts: DataFrame) -> DataFrame:
     """Volumes, missing values, deliveries, redeliveries and landing times per table, vintage and level.
 
-    A chained roll-up over one scan: per delivery of a geography and code,
-    then per geography and code (which tells redeliveries), then per table,
-    vintage and level. Each step aggregates partially before its shuffle.
+    The facts are shuffled once, by geography, and sorted by code and delivery.
+    A geography and code is redelivered where its second delivery begins. Counts
+    per geography are then rolled up per table, vintage and level.
     """
     keys = ["table_id", "vintage", "geo_level"]
-    per_delivery = facts.groupBy(*keys, "GEOID", "variable", "load_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("estimate").isNull()).alias("_nulls"),
+    landed = facts.select(*keys, "GEOID", "variable", "load_id", "loaded_at", F.col("estimate").isNull().alias("_null")).repartition("GEOID")
+    pair = Window.partitionBy("GEOID", "variable", *keys).orderBy("load_id")
+    second_begins = (F.dense_rank().over(pair) == 2) & (F.row_number().over(pair) == F.rank().over(pair))
+    per_geography = landed.withColumn("_redelivered", second_begins).groupBy(*keys, "GEOID").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_null").alias("_nulls"), F.count_if("_redelivered").alias("_redelivered"),
         F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
-    per_pair = per_delivery.groupBy(*keys, "GEOID", "variable").agg(
-        F.sum("_rows").alias("_rows"), F.sum("_nulls").alias("_nulls"), F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"), F.count(F.lit(1)).alias("_deliveries"))
-    main = per_pair.groupBy(*keys).agg(
-        F.sum("_rows").alias("rows"), F.count_distinct("GEOID").alias("geographies"),
-        F.sum("_nulls").alias("null_estimates"), F.count_if(F.col("_deliveries") > 1).alias("redelivered"),
+    main = per_geography.groupBy(*keys).agg(
+        F.sum("_rows").alias("rows"), F.count("GEOID").alias("geographies"),
+        F.sum("_nulls").alias("null_estimates"), F.sum("_redelivered").alias("redelivered"),
         F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at"))
-    deliveries = per_delivery.select(*keys, "load_id").distinct().groupBy(*keys).agg(
+    deliveries = facts.select(*keys, "load_id").distinct().groupBy(*keys).agg(
         F.count(F.lit(1)).alias("deliveries"))
     return main.join(deliveries, on=keys).select(*keys, "rows", "geographies", "deliveries", "null_estimates",
                                                  "redelivered", "first_loaded_at", "last_loaded_at")

@@ -61,6 +61,12 @@ def test_facts_are_dealt_out_by_geography_and_sorted_once(spark, small_dir, caps
     assert len(_node_numbers(plan, "Exchange")) == len(_node_numbers(plan, "Sort")) == 1
 
 
+def test_delivery_profile_shuffles_single_facts_once(spark, small_dir, capsys):
+    plan = plan_text(quality.delivery_profile(SurveyTables(spark, small_dir).facts()), capsys)
+    by_code = _node_numbers(plan, "Exchange", "variable#")
+    assert len(by_code) == 1 and by_code == _node_numbers(plan, "Exchange", "hashpartitioning(GEOID")
+
+
 def test_views_use_no_python(spark, small_dir, capsys):
     t = SurveyTables(spark, small_dir)
     frames = [
