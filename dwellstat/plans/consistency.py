@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,35 +80,46 @@ def level_breaks(facts: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(geoid, variable, *found) for geoid, variable, values in zip(*(column.to_pylist() for column in batch.columns))
-                    for found in _cuts([(v["vintage"], v["estimate"], (Z_90 / v["moe"]) ** 2) for v in values], min_gain)]
-            yield pa.RecordBatch.from_pylist([dict(zip(BREAKS.names, row)) for row in rows], BREAKS)
+            geoids, variables, series = batch.columns
+            vintages, estimates, moes = series.flatten().flatten()
+            of, at, *figures = _cuts(series.value_lengths().to_numpy(), estimates.to_numpy(), moes.to_numpy(), min_gain)
+            yield pa.RecordBatch.from_arrays([geoids.take(of), variables.take(of), vintages.take(at), *figures], BREAKS)
 
     return series.where(F.size("facts") >= 2 * MIN_STRETCH).mapInArrow(
         cut, "GEOID string, variable string, vintage int, before double, after double, gain double")
 
 
-BREAKS = pa.schema([("GEOID", pa.string()), ("variable", pa.string()), ("vintage", pa.int32()),
-                    ("before", pa.float64()), ("after", pa.float64()), ("gain", pa.float64())])
-
-
-def _cuts(facts: list[tuple[int, float, float]], min_gain: float) -> Iterator[tuple[int, float, float, float]]:
-    """Vintage, means and gain of the best cut of a stretch, then those of both parts."""
-    sums = [(0.0, 0.0)]
-    for _, value, weight in facts:
-        sums.append((sums[-1][0] + weight, sums[-1][1] + weight * value))
-    weight, total = sums[-1]
-    options = []
-    for at in range(MIN_STRETCH, len(facts) - MIN_STRETCH + 1):
-        left, before = sums[at]
-        before, after = before / left, (total - before) / (weight - left)
-        options.append((left * (weight - left) / weight * (before - after) ** 2, at, before, after))
-    best = max((gain for gain, *_ in options), default=0.0)
-    if best > min_gain:
-        gain, at, before, after = next(option for option in options if option[0] >= best * (1 - 1e-12))
-        yield facts[at][0], before, after, gain
-        yield from _cuts(facts[:at], min_gain)
-        yield from _cuts(facts[at:], min_gain)
+BREAKS = ["GEOID", "variable", "vintage", "before", "after", "gain"]
+
+
+def _cuts(lengths: np.ndarray, estimates: np.ndarray, moes: np.ndarray, min_gain: float) -> list[pa.Array]:
+    """Series, first fact after the cut, both means and gain of every cut, for many series at once.
+
+    The series lie one after the other. Stretches of the same length are cut
+    together, then the parts that this leaves, until no cut gains enough.
+    """
+    with np.errstate(all="ignore"):  # infinite numbers give no gain to compare
+        weights = (Z_90 / moes) ** 2
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0), np.empty(0))]
+        stretches = [(np.arange(len(lengths)), np.cumsum(lengths) - lengths, lengths)]
+        while stretches:
+            series, starts, lengths = map(np.concatenate, zip(*stretches))
+            stretches = []
+            for length in np.unique(lengths[lengths >= 2 * MIN_STRETCH]):
+                own, start = series[lengths == length], starts[lengths == length]
+                facts = start[:, None] + np.arange(length)
+                weight, total = np.cumsum(weights[facts], axis=1), np.cumsum(weights[facts] * estimates[facts], axis=1)
+                inner = slice(MIN_STRETCH - 1, length - MIN_STRETCH)
+                left, right = weight[:, inner], weight[:, -1:] - weight[:, inner]
+                before, after = total[:, inner] / left, (total[:, -1:] - total[:, inner]) / right
+                gain = left * right / weight[:, -1:] * (before - after) ** 2
+                best = np.fmax.reduce(gain, axis=1)
+                cut = np.flatnonzero(best > min_gain)
+                chosen = np.argmax(gain[cut] >= best[cut, None] * (1 - 1e-12), axis=1)
+                own, start, size = own[cut], start[cut], chosen + MIN_STRETCH
+                found.append((own, start + size, before[cut, chosen], after[cut, chosen], gain[cut, chosen]))
+                stretches += [(own, start, size), (own, start + size, length - size)]
+    return [pa.array(np.concatenate(column)) for column in zip(*found)]
 
 
 # Reference SQL (DuckDB dialect) over the landed tables.

@@ -44,6 +44,12 @@ def test_level_breaks_by_hand(spark):
         ("gaps", 2014, 1.0, 9.0, 96.0), ("two", 2013, 1.0, 7.0, 72.0), ("two", 2016, 9.0, 5.0, 24.0)]
 
 
+def test_facts_with_infinite_margins_break_no_series(spark):
+    rows = [fact(geoid, "T_1", 2010 + at, value, moe) for geoid, margins in (("unsure", [float("inf")] * 3 + [1.645] * 3), ("sure", [1.645] * 6))
+            for at, (value, moe) in enumerate(zip([1.0, 1.0, 1.0, 9.0, 9.0, 9.0], margins))]
+    assert [(r.GEOID, r.vintage) for r in level_breaks(spark.createDataFrame(rows, schemas.FACTS)).collect()] == [("sure", 2013)]
+
+
 def misfit(stretch):
     """Weighted squared distance from the weighted mean."""
     weights = [(1.645 / moe) ** 2 for _, _, moe in stretch]
