@@ -52,7 +52,7 @@ def indicators_by_geoid(facts: DataFrame, labels: DataFrame, states: DataFrame)
     The facts are read and reduced once; what the indicators use of them is checkpointed for all fourteen.
     """
     specs = INDICATORS.values()
-    scan = shared_scan(labelled_scan(facts, labels, states, any_of(s.scope() for s in specs), rule=any_of(s.rule() for s in specs)),
+    scan = shared_scan(labelled_scan(facts, labels, states, any_of(s.scope() for s in specs), rule=any_of(s.rule() for s in specs), shared=True),
                        dry_run=False)
     parts = []
     for spec in specs:

@@ -118,7 +118,7 @@ def refresh_indicators(spark: SparkSession, facts: DataFrame, labels: DataFrame,
         return part & F.col("vintage").isin(own[name]) if name in own else part
 
     labelled = labelled_scan(facts, labels, states, any_of(wanted(name, INDICATORS[name].scope()) for name in names), vintages,
-                             any_of(wanted(name, INDICATORS[name].rule()) for name in names))
+                             any_of(wanted(name, INDICATORS[name].rule()) for name in names), shared=True)
     if state_fips:
         labelled = labelled.where(F.col("state_fips") == state_fips)
     if county_fips:
