@@ -54,7 +54,7 @@ def test_current_facts_limits_each_key_before_the_shuffle(spark, small_dir, caps
     assert exchanges < sorts < final
 
 
-@pytest.mark.parametrize("name", ["current_facts", "significant_changes", "revised_estimates", "level_breaks"])
+@pytest.mark.parametrize("name", ["current_facts", "significant_changes", "revised_estimates", "level_breaks", "label_facts"])
 def test_facts_are_dealt_out_by_geography_and_sorted_once(spark, small_dir, capsys, name):
     plan = plan_text(getattr(jobs, name)(spark, small_dir), capsys)
     assert _node_numbers(plan, "Exchange") == _node_numbers(plan, "Exchange", "hashpartitioning(GEOID")
