@@ -20,7 +20,7 @@ from dwellstat.plans.indicators import (
     INDICATORS, LABELLED_FACTS_CTE, Indicator, any_of, burden_bracket_text, income_band_text, value_band_text,
 )
 from dwellstat.sources.dictionary import attach_labels
-from dwellstat.sources.facts import current_facts
+from dwellstat.sources.facts import by_geography, current_facts
 
 
 def _distinct_with_null(c: Column) -> Column:
@@ -56,7 +56,7 @@ def delivery_profile(facts: DataFrame) -> DataFrame:
     per geography are then rolled up per table, vintage and level.
     """
     keys = ["table_id", "vintage", "geo_level"]
-    landed = facts.select(*keys, "GEOID", "variable", "load_id", "loaded_at", F.col("estimate").isNull().alias("_null")).repartition("GEOID")
+    landed = by_geography(facts.select(*keys, "GEOID", "variable", "load_id", "loaded_at", F.col("estimate").isNull().alias("_null")))
     pair = Window.partitionBy("GEOID", "variable", *keys).orderBy("load_id")
     second_begins = (F.dense_rank().over(pair) == 2) & (F.row_number().over(pair) == F.rank().over(pair))
     per_geography = landed.withColumn("_redelivered", second_begins).groupBy(*keys, "GEOID").agg(
@@ -91,7 +91,7 @@ def revised_estimates(facts: DataFrame) -> DataFrame:
     estimate are dropped first; the others are reduced to one row per delivery and
     then compared, all within the same partition.
     """
-    landed = facts.select("vintage", "GEOID", "variable", "load_id", "loaded_at", "estimate").repartition("GEOID")
+    landed = by_geography(facts.select("vintage", "GEOID", "variable", "load_id", "loaded_at", "estimate"))
     key = Window.partitionBy("GEOID", "variable", "vintage")
     known = F.count("estimate").over(key)
     differs = (F.min("estimate").over(key) < F.max("estimate").over(key)) | ((known > 0) & (known < F.count(F.lit(1)).over(key)))

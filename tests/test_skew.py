@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from dwellstat import schemas
 from dwellstat.plans import quality, summaries
+from dwellstat.sources import facts as facts_scans
 from dwellstat.sources.facts import current_facts
+from dwellstat.streaming.current_facts import apply_batch, read_current_facts
 
 
 def skewed_facts(spark, n_other: int = 20000):
@@ -53,3 +55,11 @@ def test_hot_state_totals_and_profiles_stay_exact(spark):
     assert hot.rows == facts.where(F.col("table_id") == "B25001").count()
     assert hot.deliveries == 1 and hot.redelivered == 0 and hot.geographies == 1
     assert quality.revised_estimates(facts).where(F.col("GEOID") == "84001").count() == 0
+
+
+def test_more_streamed_facts_are_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    facts = skewed_facts(spark)
+    monkeypatch.setattr(facts_scans, "FACTS_PER_TASK", 1000)
+    apply_batch(facts, 0, str(tmp_path))
+    assert len(list(tmp_path.glob("changes/*/part-*.parquet"))) > 20
+    assert read_current_facts(spark, str(tmp_path)).count() == facts.select("vintage", "GEOID", "variable").distinct().count()
