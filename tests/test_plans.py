@@ -9,6 +9,7 @@ import pytest
 from dwellstat.plans import jobs, quality, summaries
 from dwellstat.plans.indicators import INDICATORS, derive_indicator
 from dwellstat.sources import extracts
+from dwellstat.sources import facts as facts_scans
 from dwellstat.sources.facts import current_facts
 from dwellstat.sources.tables import SurveyTables
 
@@ -61,6 +62,14 @@ def test_facts_are_dealt_out_by_geography_and_sorted_once(spark, small_dir, caps
     assert len(_node_numbers(plan, "Exchange")) == len(_node_numbers(plan, "Sort")) == 1
 
 
+@pytest.mark.parametrize("name", ["significant_changes"])
+def test_tasks_follow_the_number_of_facts(spark, small_dir, capsys, monkeypatch, name):
+    monkeypatch.setattr(facts_scans, "FACTS_PER_TASK", 100)
+    tasks = SurveyTables(spark, small_dir).facts().count() // 100 + 1
+    plan = plan_text(getattr(jobs, name)(spark, small_dir), capsys)
+    assert re.search(rf"hashpartitioning\(GEOID#\d+, {tasks}\)", plan)
+
+
 def test_delivery_profile_shuffles_single_facts_once(spark, small_dir, capsys):
     plan = plan_text(quality.delivery_profile(SurveyTables(spark, small_dir).facts()), capsys)
     by_code = _node_numbers(plan, "Exchange", "variable#")
