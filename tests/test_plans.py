@@ -62,7 +62,7 @@ def test_facts_are_dealt_out_by_geography_and_sorted_once(spark, small_dir, caps
     assert len(_node_numbers(plan, "Exchange")) == len(_node_numbers(plan, "Sort")) == 1
 
 
-@pytest.mark.parametrize("name", ["significant_changes"])
+@pytest.mark.parametrize("name", ["significant_changes", "label_facts"])
 def test_tasks_follow_the_number_of_facts(spark, small_dir, capsys, monkeypatch, name):
     monkeypatch.setattr(facts_scans, "FACTS_PER_TASK", 100)
     tasks = SurveyTables(spark, small_dir).facts().count() // 100 + 1
