@@ -102,7 +102,8 @@ def similar_texts(names: DataFrame, candidates: DataFrame, min_similarity: float
 
     Pieces are put in one order, rarest first. Two sets of which a share t is
     common must meet within the first n - ceil(t * n) + 1 pieces of each, so only
-    pairs that share one of these are compared.
+    pairs that share one of these are compared, each at the first piece they share.
+    Pairs, of which there may be far more than texts, are never gathered.
     """
     pieces = F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("text") - PIECE_CHARS + 1, F.lit(1))), lambda at: F.substr("text", at, F.lit(PIECE_CHARS))))
@@ -112,9 +113,10 @@ def similar_texts(names: DataFrame, candidates: DataFrame, min_similarity: float
     ordered = texts.join(common, "piece").groupBy("asks", "text").agg(F.sort_array(F.collect_list(F.struct("common", "piece"))).alias("found"))
     ordered = ordered.select("asks", "text", F.col("found.piece").alias("pieces"))
     size = F.size("pieces")
-    first = ordered.select("*", F.explode(F.slice("pieces", F.lit(1), size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1)).alias("piece"))
-    asked = first.where("asks").select("piece", F.col("text").alias("name"), F.col("pieces").alias("own"))
-    offered = first.where("not asks").select("piece", F.col("text").alias("candidate"), F.col("pieces").alias("other"))
+    ordered = ordered.withColumn("rare", F.slice("pieces", F.lit(1), size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1))
+    first = ordered.select("*", F.explode("rare").alias("piece"))
+    asked = first.where("asks").select("piece", F.col("text").alias("name"), F.col("pieces").alias("own"), F.col("rare").alias("own_rare"))
+    offered = first.where("not asks").select("piece", F.col("text").alias("candidate"), F.col("pieces").alias("other"), F.col("rare").alias("other_rare"))
     shared = F.size(F.array_intersect("own", "other"))
-    return asked.join(offered, "piece").drop("piece").dropDuplicates(["name", "candidate"]).select(
+    return asked.join(offered, "piece").where(F.col("piece") == F.array_intersect("own_rare", "other_rare")[0]).select(
         "name", "candidate", (shared / (F.size("own") + F.size("other") - shared)).alias("similarity")).where(F.col("similarity") >= min_similarity)

@@ -82,3 +82,11 @@ def test_misspelt_names_by_hand(spark):
     found = link_history_to_geoids(names, spark.createDataFrame(facts, schemas.FACTS), spark.createDataFrame([("01", "Bellmark", "BK")], schemas.STATES)).collect()
     assert {(r.Geography, r.similarity and round(r.similarity, 3), tuple(r.geoids)) for r in found} == {
         ("Marlow, BK", 1.0, ("0100001", "0100002")), (" MARLOW,  BK", 1.0, ("0100001", "0100002")), ("Carow County, BK", 0.812, ("01001",)), ("Tract, BK", None, ())}
+
+
+def test_pairs_of_similar_texts_are_never_gathered(spark, capsys):
+    texts = spark.range(3).selectExpr("concat('Marlow ', id) as name")
+    capsys.readouterr()
+    similar_texts(texts, texts.toDF("candidate"), 0.6).explain()
+    from_join_up = capsys.readouterr().out.split("Join")[0]
+    assert "Aggregate" not in from_join_up
