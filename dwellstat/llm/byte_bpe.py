@@ -13,6 +13,7 @@ which goes on to other work does not hold them.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, models
+from tokenizers import models
 
 from dwellstat.llm.text import utf8
 
@@ -56,24 +57,29 @@ def default_ranks_path() -> str:
 
 
 def model_json(ranks: dict[bytes, int]) -> str:
-    """The ranks as a model of the ``tokenizers`` library: any two neighbours merge whose union has a rank, lowest first."""
-    shown = {token: token.decode("latin-1").translate(STAND_INS) for token in ranks}
+    """The ranks as a vocabulary and merges: any two neighbours merge whose union has a rank, lowest first.
+
+    Merges are pairs of ids, so that a task which reads them holds each token once.
+    """
     merges = sorted(
-        (rank, ranks[token[:cut]], shown[token[:cut]], shown[token[cut:]])
+        (rank, ranks[token[:cut]], ranks[token[cut:]])
         for token, rank in ranks.items() for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
-    return Tokenizer(models.BPE({shown[token]: rank for token, rank in ranks.items()},
-                                [(left, right) for _, _, left, right in merges], ignore_merges=True)).to_str()
+    return json.dumps({"vocabulary": {token.decode("latin-1").translate(STAND_INS): rank for token, rank in ranks.items()},
+                       "left": [left for _, left, _ in merges], "right": [right for _, _, right in merges]})
 
 
 class ByteBpe:
     """Encodes and decodes texts with one model."""
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
+        parts = json.loads(model)
+        vocabulary: dict[str, int] = parts["vocabulary"]
+        shown = {number: token for token, number in vocabulary.items()}
+        merges = [(shown[left], shown[right]) for left, right in zip(parts["left"], parts["right"], strict=True)]
+        self.model = models.BPE(vocabulary, merges, ignore_merges=True)
         byte_of = {char: byte for byte, char in enumerate(STAND_INS)}
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
+        self.bytes_of = [b""] * (max(shown) + 1)
+        for number, token in shown.items():
             self.bytes_of[number] = bytes(byte_of[char] for char in token)
         self.known: dict[str, list[int]] = {}
 
@@ -111,7 +117,7 @@ class ByteBpe:
         for part in [piece] if is_word else PRE_TOKEN.findall(piece):
             ids = self.known.get(part)
             if ids is None:
-                ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(STAND_INS))]
+                ids = [token.id for token in self.model.tokenize(part.encode().decode("latin-1").translate(STAND_INS))]
                 self.known[part] = ids
             found += ids
         return found
@@ -173,7 +179,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, *, ids_column:
     return source.mapInArrow(decode, schema)
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
     """Slices that keep the ids of one step in bounded memory."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

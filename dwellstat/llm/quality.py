@@ -11,6 +11,7 @@ temperature is set on labelled documents that the network did not learn from.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -29,8 +30,8 @@ SIZE = 64
 NONZERO = 4
 FEATURES = 2 * SIZE + 3
 CHUNK = 256
-#: Tokens gathered before they are added up.
-ADDED_TOKENS = 1_000_000
+#: Tokens gathered before they are added up; the arrays for that take some 40 bytes a token.
+ADDED_TOKENS = 250_000
 
 
 def _index() -> tuple[np.ndarray, np.ndarray]:
@@ -48,15 +49,14 @@ def word_vectors(documents: DataFrame, *, text_column: str = "text") -> np.ndarr
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = _index()
         total = np.zeros(SLOTS * SIZE)
-        left: list[int] = []
-        right: list[int] = []
 
-        def add() -> None:
+        def add(left: array, right: array) -> None:
             a, b = np.array(left, np.int64), np.array(right, np.int64)
             for center, other in ((a, b), (b, a)):
                 for k in range(NONZERO):
                     total[:] += np.bincount(center * SIZE + places[other, k], signs[other, k], len(total))
-            left.clear(), right.clear()
+
+        left, right = array("H"), array("H")
 
         for batch in batches:
             for text in utf8(batch.column(0)):
@@ -64,8 +64,9 @@ def word_vectors(documents: DataFrame, *, text_column: str = "text") -> np.ndarr
                 left.extend(found[:-1])
                 right.extend(found[1:])
                 if len(left) > ADDED_TOKENS:
-                    add()
-        add()
+                    add(left, right)
+                    left, right = array("H"), array("H")
+        add(left, right)
         yield _chunks(enumerate(total.astype(np.float32).reshape(-1, CHUNK * SIZE)))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pytest
 import tiktoken
@@ -47,3 +49,21 @@ def test_documents_survive_the_round_trip(odd_documents, no_documents, reference
 def test_ranks_file_is_a_parameter(odd_documents):
     other = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert encode_texts(odd_documents, other).count() == len(ODD)
+
+
+def test_loading_the_model_takes_little_memory(tmp_path):
+    """Every worker that encodes holds a model, and what loading one takes at its peak is seldom given back."""
+    (tmp_path / "model").write_text(model_json(read_ranks(default_ranks_path())))
+    code = """
+import re, sys
+from dwellstat.llm.byte_bpe import ByteBpe
+def peak():
+    return int(re.search(r"VmHWM:\\s+(\\d+)", open("/proc/self/status").read())[1]) // 1024
+model = open(sys.argv[1]).read()
+before = peak()
+codec = ByteBpe(model)
+print(peak() - before)
+"""
+    run = subprocess.run([sys.executable, "-c", code, tmp_path / "model"], capture_output=True, text=True, check=True,
+                         env=os.environ | {"PYTHONPATH": os.getcwd()})
+    assert int(run.stdout) < 55, run.stdout
