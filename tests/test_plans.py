@@ -70,6 +70,15 @@ def test_tasks_follow_the_number_of_facts(spark, small_dir, capsys, monkeypatch,
     assert re.search(rf"hashpartitioning\(GEOID#\d+, {tasks}\)", plan)
 
 
+@pytest.mark.parametrize("name", ["significant_changes"])
+def test_tasks_grow_before_shuffled_rows_are_held_in_memory(spark, small_dir, capsys, monkeypatch, name):
+    facts = SurveyTables(spark, small_dir).facts().count()
+    for per_task, tasks in ((facts // 300, 200), (facts // 3000, facts // (facts // 3000 * facts_scans.MOST_TIMES) + 1)):
+        monkeypatch.setattr(facts_scans, "FACTS_PER_TASK", per_task)
+        plan = plan_text(getattr(jobs, name)(spark, small_dir), capsys)
+        assert re.search(rf"hashpartitioning\(GEOID#\d+, {tasks}\)", plan)
+
+
 def test_delivery_profile_shuffles_single_facts_once(spark, small_dir, capsys):
     plan = plan_text(quality.delivery_profile(SurveyTables(spark, small_dir).facts()), capsys)
     by_code = _node_numbers(plan, "Exchange", "variable#")
