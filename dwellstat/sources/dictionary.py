@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dwellstat.functions.text import label_pieces
 
+#: Dictionary rows that every task may hold, about 30 MB.
+BROADCAST_ROWS = 100_000
+
 
 def scan_variable_dictionary(labels: DataFrame, vintage: int, product: str) -> DataFrame:
     """Dictionary rows of one vintage and product (``acs5``, ``acs5/subject``, ``acs5/profile``)."""
@@ -27,10 +30,14 @@ def attach_labels(facts: DataFrame, labels: DataFrame) -> DataFrame:
     """Left join facts to the dictionary of their vintage; unknown codes get NULL label and concept.
 
     The dictionary is one row per vintage and variable and does not grow with
-    the facts; Spark broadcasts it while it is below its own size threshold.
+    the facts, so it goes to every task and the facts stay where they are. One
+    of more than :data:`BROADCAST_ROWS` rows is dealt out with the facts
+    instead. Each task then holds its share of the dictionary; the facts, which
+    are many more, are never sorted for the join.
     """
     dictionary = labels.select("vintage", "variable", "label", "concept")
-    return facts.join(dictionary, on=["vintage", "variable"], how="left")
+    way = "broadcast" if labels.count() <= BROADCAST_ROWS else "shuffle_hash"
+    return facts.join(dictionary.hint(way), on=["vintage", "variable"], how="left")
 
 
 # Reference SQL (DuckDB dialect) for the dictionary scans.

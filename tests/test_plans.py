@@ -8,7 +8,7 @@ import pytest
 
 from dwellstat.plans import jobs, quality, summaries
 from dwellstat.plans.indicators import INDICATORS, derive_indicator
-from dwellstat.sources import extracts
+from dwellstat.sources import dictionary, extracts
 from dwellstat.sources import facts as facts_scans
 from dwellstat.sources.facts import current_facts
 from dwellstat.sources.tables import SurveyTables
@@ -79,6 +79,23 @@ def test_tasks_grow_before_shuffled_rows_are_held_in_memory(spark, small_dir, ca
         assert re.search(rf"hashpartitioning\(GEOID#\d+, {tasks}\)", plan)
 
 
+@pytest.mark.parametrize("most_rows, join, shuffles", [(dictionary.BROADCAST_ROWS, "BroadcastHashJoin", 1), (10, "ShuffledHashJoin", 3)])
+def test_facts_are_not_sorted_again_for_their_labels(spark, small_dir, capsys, monkeypatch, most_rows, join, shuffles):
+    t = SurveyTables(spark, small_dir)
+    expected = summaries.label_facts(t.facts(), t.labels())
+    monkeypatch.setattr(dictionary, "BROADCAST_ROWS", most_rows)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labelled = summaries.label_facts(t.facts(), t.labels())
+        plan = plan_text(labelled, capsys)
+        assert labelled.exceptAll(expected).isEmpty() and labelled.count() == expected.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert _node_numbers(plan, join) and len(_node_numbers(plan, "Sort")) == 1
+    assert len(_node_numbers(plan, "Exchange")) == shuffles
+
+
 def test_delivery_profile_shuffles_single_facts_once(spark, small_dir, capsys):
     plan = plan_text(quality.delivery_profile(SurveyTables(spark, small_dir).facts()), capsys)
     by_code = _node_numbers(plan, "Exchange", "variable#")
